@@ -1,0 +1,22 @@
+"""Size-checked broadcasting.
+
+A side is broadcast only when a bounded probe proves it small: the probe counts at
+most ``max_rows + 1`` rows, so it stops early on a large input.  Above the bound the
+frame is returned unchanged and Spark plans a shuffle join, where adaptive execution
+can still switch to a broadcast from runtime sizes or split skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a dimension may have to be broadcast (a few tens of MB for narrow rows).
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
