@@ -86,3 +86,118 @@ def top_sites(spark: SparkSession, root: str) -> DataFrame:
 def top_hotels(spark: SparkSession, root: str) -> DataFrame:
     """The ten busiest hotel-months."""
     return reports.top_hotels(read_table(spark, root, "bookings"))
+
+
+# ---------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what each job returns, over tables
+# registered as views under their own names.  Tests compare the jobs with them.
+# ---------------------------------------------------------------------------------
+
+# Bookings with strictly parsed dates (text trimmed, exactly YYYY-MM-DD) and nights.
+BOOKINGS_WITH_NIGHTS_SQL = r"""
+SELECT *, co - ci AS nights FROM (
+  SELECT *,
+    CASE WHEN regexp_full_match(regexp_replace(srch_ci, '^\s+|\s+$', '', 'g'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN TRY_CAST(regexp_replace(srch_ci, '^\s+|\s+$', '', 'g') AS DATE) END AS ci,
+    CASE WHEN regexp_full_match(regexp_replace(srch_co, '^\s+|\s+$', '', 'g'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN TRY_CAST(regexp_replace(srch_co, '^\s+|\s+$', '', 'g') AS DATE) END AS co
+  FROM bookings)
+"""
+
+STAY_TYPE_SQL = """
+CASE WHEN nights IS NULL OR nights <= 0 OR nights > 30 THEN 'erroneous_stay_cnt'
+     WHEN nights = 1 THEN 'short_stay_cnt'
+     WHEN nights BETWEEN 2 AND 7 THEN 'standard_stay_cnt'
+     WHEN nights BETWEEN 8 AND 14 THEN 'standard_extended_stay_cnt'
+     WHEN nights BETWEEN 15 AND 28 THEN 'long_stay_cnt' END
+"""
+
+STAY_COUNTS_SQL = """
+count(*) FILTER (WHERE stay_type = 'erroneous_stay_cnt') AS erroneous_stay_cnt,
+count(*) FILTER (WHERE stay_type = 'short_stay_cnt') AS short_stay_cnt,
+count(*) FILTER (WHERE stay_type = 'standard_stay_cnt') AS standard_stay_cnt,
+count(*) FILTER (WHERE stay_type = 'standard_extended_stay_cnt') AS standard_extended_stay_cnt,
+count(*) FILTER (WHERE stay_type = 'long_stay_cnt') AS long_stay_cnt
+"""
+
+DOMINANT_STAY_SQL = """
+CASE greatest(erroneous_stay_cnt, short_stay_cnt, standard_stay_cnt, standard_extended_stay_cnt, long_stay_cnt)
+  WHEN erroneous_stay_cnt THEN 'erroneous_stay'
+  WHEN short_stay_cnt THEN 'short_stay'
+  WHEN standard_extended_stay_cnt THEN 'standard_extended_stay'
+  WHEN standard_stay_cnt THEN 'standard_stay'
+  ELSE 'long_stay' END
+"""
+
+STAY_LENGTH_SQL = f"SELECT srch_ci, srch_co, nights FROM ({BOOKINGS_WITH_NIGHTS_SQL})"
+
+VALID_STAYS_SQL = f"SELECT srch_ci, srch_co, nights FROM ({BOOKINGS_WITH_NIGHTS_SQL}) WHERE nights BETWEEN 2 AND 30"
+
+CLASSIFY_STAYS_SQL = f"SELECT site_name, {STAY_TYPE_SQL} AS stay_type FROM ({BOOKINGS_WITH_NIGHTS_SQL})"
+
+STAY_PROFILE_ALL_YEARS_SQL = f"""
+SELECT *, {DOMINANT_STAY_SQL} AS most_popular_stay_type FROM (
+  SELECT year, site_name, {STAY_COUNTS_SQL}
+  FROM (SELECT year(ci) AS year, site_name, {STAY_TYPE_SQL} AS stay_type FROM ({BOOKINGS_WITH_NIGHTS_SQL}))
+  GROUP BY year, site_name)
+"""
+
+REPEATED_BOOKING_IDS_SQL = """
+SELECT c.id, c.cnt, v.versions
+FROM (SELECT id, count(*) AS cnt FROM bookings GROUP BY id HAVING count(*) >= 2) c
+JOIN (SELECT id, count(*) AS versions FROM (SELECT DISTINCT * FROM bookings) GROUP BY id) v USING (id)
+"""
+
+DISTINCT_BOOKINGS_SQL = "SELECT DISTINCT * FROM bookings"
+
+COUNT_BY_BOOKING_ID_SQL = "SELECT id, count(*) AS cnt FROM bookings GROUP BY id"
+
+JOIN_BOOKINGS_HOTELS_SQL = """
+SELECT b.*, h.name, h.country, h.city, h.address, h.latitude, h.longitude
+FROM bookings b JOIN hotels h ON b.hotel_id = h.id
+"""
+
+INVALID_STAY_HOTELS_SQL = f"""
+SELECT h.name, h.country, h.city, b.srch_ci, b.srch_co, b.nights
+FROM ({BOOKINGS_WITH_NIGHTS_SQL}) b JOIN hotels h ON b.hotel_id = h.id
+WHERE b.nights < 2
+"""
+
+INVALID_OR_OVERLONG_STAY_HOTELS_SQL = f"""
+SELECT h.name, h.country, h.city, b.srch_ci, b.srch_co, b.nights
+FROM ({BOOKINGS_WITH_NIGHTS_SQL}) b JOIN hotels h ON b.hotel_id = h.id
+WHERE b.nights < 2 OR b.nights > 30
+"""
+
+BOOKINGS_BY_CITY_SQL = """
+SELECT h.country, h.city, count(*) AS count
+FROM bookings b JOIN hotels h ON b.hotel_id = h.id
+GROUP BY h.country, h.city
+"""
+
+SITE_MONTH_COUNTS_SQL = f"""
+SELECT site_name, strftime(ci, '%m') AS month, count(*) AS cnt
+FROM ({BOOKINGS_WITH_NIGHTS_SQL}) WHERE site_name IS NOT NULL
+GROUP BY site_name, month
+"""
+
+HOTEL_MONTH_COUNTS_SQL = f"""
+SELECT hotel_id, strftime(ci, '%m') AS month, count(hotel_id) AS max_visited
+FROM ({BOOKINGS_WITH_NIGHTS_SQL})
+GROUP BY hotel_id, month
+"""
+
+TOP_SITES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY cnt DESC, site_name ASC, month ASC NULLS LAST) AS INTEGER) AS rank, site_name, cnt
+FROM ({SITE_MONTH_COUNTS_SQL})
+ORDER BY cnt DESC, site_name ASC, month ASC NULLS LAST
+LIMIT 10
+"""
+
+TOP_HOTELS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY max_visited DESC, hotel_id ASC NULLS LAST, month ASC NULLS LAST) AS INTEGER) AS rank,
+       hotel_id, max_visited
+FROM ({HOTEL_MONTH_COUNTS_SQL})
+ORDER BY max_visited DESC, hotel_id ASC NULLS LAST, month ASC NULLS LAST
+LIMIT 10
+"""

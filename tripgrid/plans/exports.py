@@ -94,3 +94,14 @@ def register_weather_table(
 def weather_in_month(spark: SparkSession, table: str, year: int, month: int) -> DataFrame:
     """One month of the date-partitioned weather table; only its partitions are read."""
     return spark.table(table).filter((F.col("year") == year) & (F.col("month") == month))
+
+
+# ---------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over tables registered under their own names.
+# ---------------------------------------------------------------------------------
+
+REGISTER_BOOKINGS_AVRO_TABLE_SQL = """
+SELECT id, date_time, site_name, posa_continent, user_location_country, user_location_region, user_location_city,
+       orig_destination_distance, user_id, is_mobile, is_package, channel, srch_ci, srch_co, srch_adults_cnt
+FROM bookings
+"""

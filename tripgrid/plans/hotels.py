@@ -72,3 +72,69 @@ def validate_hotel_coordinates(
     )
     publish(valid, record, store, topic)
     return verified
+
+
+# ---------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over tables registered under their own names.
+# ---------------------------------------------------------------------------------
+
+# Hotels with their lookup address and best gazetteer candidate (lowest rank, lat, lng).
+GEOCODED_HOTELS_SQL = r"""
+SELECT h.id, h.address, h.country, h.latitude, h.longitude, g.lat AS found_lat, g.lng AS found_lng, g.candidate_rank
+FROM (SELECT id, country,
+             regexp_replace(address, '^\s+|\s+$', '', 'g') || ',' || regexp_replace(city, '^\s+|\s+$', '', 'g')
+             || ',' || regexp_replace(country, '^\s+|\s+$', '', 'g') AS address,
+             latitude, longitude
+      FROM hotels) h
+LEFT JOIN (SELECT *, row_number() OVER (PARTITION BY full_address ORDER BY candidate_rank, lat, lng) AS rn
+           FROM gazetteer) g
+  ON g.full_address = h.address AND g.rn = 1
+"""
+
+GEOCODE_HOTELS_SQL = f"SELECT id, address, found_lat, found_lng, candidate_rank FROM ({GEOCODED_HOTELS_SQL})"
+
+# 4-character geohash of (lat, lng) columns named glat, glng: 10 longitude and
+# 10 latitude bits interleaved, longitude first, edges to the upper cell, clamped.
+GEOHASH4_SQL = """
+array_to_string(list_transform(range(4), lambda c: substr('0123456789bcdefghjkmnpqrstuvwxyz',
+  CAST(((list_sum(list_transform(range(20), lambda p:
+      CASE WHEN p % 2 = 0
+           THEN (CAST(least(greatest(floor((glng + 180.0) / 360.0 * 1024), 0), 1023) AS BIGINT) >> (9 - p // 2)) & 1
+           ELSE (CAST(least(greatest(floor((glat + 90.0) / 180.0 * 1024), 0), 1023) AS BIGINT) >> (9 - p // 2)) & 1
+      END << (19 - p))) >> (5 * (3 - c))) & 31) AS INTEGER) + 1, 1)), '')
+"""
+
+HOTEL_GEOHASH_SQL = f"""
+SELECT id, {GEOHASH4_SQL} AS geohash
+FROM (SELECT id, latitude AS glat, longitude AS glng FROM hotels WHERE latitude IS NOT NULL AND longitude IS NOT NULL)
+"""
+
+HOTELS_PER_GEOHASH_CELL_SQL = f"SELECT geohash, count(*) AS hotels FROM ({HOTEL_GEOHASH_SQL}) GROUP BY geohash"
+
+# Per hotel: status, whole-degree coordinates, lookup address and geohash when valid.
+VERIFIED_HOTELS_SQL = f"""
+SELECT id, status, glat AS latitude, glng AS longitude, address,
+       CASE WHEN status = 'valid' THEN {GEOHASH4_SQL} END AS geohash, country
+FROM (SELECT id, address, country, round_even(latitude, 0) AS glat, round_even(longitude, 0) AS glng,
+             CASE WHEN candidate_rank IS NULL THEN 'not_found'
+                  WHEN round_even(latitude, 0) = round_even(found_lat, 0)
+                   AND round_even(longitude, 0) = round_even(found_lng, 0) THEN 'valid'
+                  ELSE 'invalid' END AS status
+      FROM ({GEOCODED_HOTELS_SQL}))
+"""
+
+HOTEL_VALIDATION_SUMMARY_SQL = rf"""
+SELECT regexp_replace(country, '^\s+|\s+$', '', 'g') AS country, status, count(*) AS hotels
+FROM ({VERIFIED_HOTELS_SQL}) GROUP BY 1, 2
+"""
+
+DECODE_WEATHER_TOPIC_SQL = r"""
+SELECT partition, "offset",
+       TRY_CAST(regexp_replace(f[1], '^\s+|\s+$', '', 'g') AS DOUBLE) AS lng,
+       TRY_CAST(regexp_replace(f[2], '^\s+|\s+$', '', 'g') AS DOUBLE) AS lat,
+       TRY_CAST(regexp_replace(f[3], '^\s+|\s+$', '', 'g') AS DOUBLE) AS avg_tmpr_f,
+       TRY_CAST(regexp_replace(f[4], '^\s+|\s+$', '', 'g') AS DOUBLE) AS avg_tmpr_c,
+       CASE WHEN regexp_full_match(regexp_replace(f[5], '^\s+|\s+$', '', 'g'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN TRY_CAST(regexp_replace(f[5], '^\s+|\s+$', '', 'g') AS DATE) END AS wthr_date
+FROM (SELECT partition, "offset", string_split(decode(value), chr(9)) AS f FROM topic_messages WHERE topic = 'weather')
+"""

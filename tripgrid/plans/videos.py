@@ -205,3 +205,81 @@ def first_videos(spark: SparkSession, root: str, location: str | None = None, n:
     """Preview: the first ``n`` videos in key order."""
     table = load_videos(spark, root, location)
     return table.orderBy(F.col("video_id").asc()).limit(n)
+
+
+# ---------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over tables registered under their own names.
+# ---------------------------------------------------------------------------------
+
+# Per key, the feed line with the highest load, then line number; lines that
+# still tie are told apart by their stored values (greatest wins, NULL lowest).
+LOAD_VIDEOS_SQL = """
+SELECT video_id, added_date, description, title, user_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY load_id DESC, line_no DESC,
+      added_date DESC NULLS LAST, description DESC NULLS LAST, title DESC NULLS LAST, user_id DESC NULLS LAST) AS rn
+  FROM video_uploads)
+WHERE rn = 1
+"""
+
+LOAD_VIDEOS_BY_TITLE_YEAR_SQL = """
+SELECT title, added_year, added_date, description, user_id, video_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY title, added_year ORDER BY load_id DESC, line_no DESC,
+      added_date DESC NULLS LAST, description DESC NULLS LAST, user_id DESC NULLS LAST, video_id DESC NULLS LAST) AS rn
+  FROM video_uploads)
+WHERE rn = 1
+"""
+
+LOAD_VIDEOS_BY_TAG_YEAR_SQL = """
+SELECT tag, added_year, video_id, added_date, description, title, user_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY tag, added_year, video_id ORDER BY load_id DESC, line_no DESC,
+      added_date DESC NULLS LAST, description DESC NULLS LAST, title DESC NULLS LAST, user_id DESC NULLS LAST) AS rn
+  FROM video_uploads)
+WHERE rn = 1
+"""
+
+RELOAD_VIDEOS_WITH_TAGS_SQL = """
+WITH w AS (
+  SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY load_id DESC, line_no DESC,
+      added_date DESC NULLS LAST, description DESC NULLS LAST, title DESC NULLS LAST, user_id DESC NULLS LAST) AS rn
+  FROM video_uploads),
+t AS (SELECT video_id, load_id, array_to_string(list_sort(list_distinct(list(tag))), ',') AS tags
+      FROM video_uploads GROUP BY video_id, load_id)
+SELECT w.video_id, w.added_date, w.description, w.title, w.user_id, t.tags
+FROM w JOIN t ON t.video_id = w.video_id AND t.load_id = w.load_id
+WHERE w.rn = 1
+"""
+
+PATCH_VIDEO_ENCODING_SQL = f"""
+WITH v AS ({LOAD_VIDEOS_SQL}),
+p AS (
+  SELECT video_id,
+         CASE WHEN encoding IS NOT NULL THEN {{
+           'bit_rates': CASE WHEN encoding.bit_rates IS NOT NULL THEN list_sort(list_distinct(encoding.bit_rates)) END,
+           'encoding': encoding.encoding, 'height': encoding.height, 'width': encoding.width}} END AS encoding
+  FROM (SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY line_no DESC) AS rn FROM video_encodings)
+  WHERE rn = 1)
+SELECT coalesce(v.video_id, p.video_id) AS video_id, v.added_date, v.description, v.title, v.user_id, p.encoding
+FROM v FULL OUTER JOIN p ON v.video_id = p.video_id
+"""
+
+LOOKUP_VIDEO_BY_ID_SQL = f"""
+SELECT * FROM ({LOAD_VIDEOS_SQL})
+WHERE video_id = (SELECT video_id FROM video_uploads ORDER BY line_no LIMIT 1)
+"""
+
+LOOKUP_TITLE_YEAR_SQL = f"""
+SELECT title, added_year FROM ({LOAD_VIDEOS_BY_TITLE_YEAR_SQL})
+WHERE (title, added_year) = (SELECT (title, added_year) FROM video_uploads ORDER BY line_no LIMIT 1)
+"""
+
+COUNT_TAG_YEAR_SLICES_SQL = f"""
+WITH t AS ({LOAD_VIDEOS_BY_TAG_YEAR_SQL})
+SELECT 'all' AS slice, count(*) AS cnt FROM t
+UNION ALL SELECT 'teaser_2015', count(*) FROM t WHERE tag = 'teaser' AND added_year = 2015
+UNION ALL SELECT 'howto_2014', count(*) FROM t WHERE tag = 'howto' AND added_year = 2014
+UNION ALL SELECT 'review_2014', count(*) FROM t WHERE tag = 'review' AND added_year = 2014
+UNION ALL SELECT 'howto_before_2015', count(*) FROM t WHERE tag = 'howto' AND added_year < 2015
+UNION ALL SELECT 'before_2015', count(*) FROM t WHERE added_year < 2015
+"""
+
+FIRST_VIDEOS_SQL = f"SELECT * FROM ({LOAD_VIDEOS_SQL}) ORDER BY video_id LIMIT 10"

@@ -114,19 +114,34 @@ class KeyedTable:
         """Bulk-load ``rows``: per key the newest row wins and replaces the stored one.
 
         Among the loaded rows the highest ``order_by`` wins; any loaded row beats
-        the stored one.  One partial-then-final aggregation per key; loading the
+        the stored one; remaining ties go to the greatest row values.  One partial-then-final aggregation per key; loading the
         same rows again changes nothing.
         """
         key = self.key
-        columns = self.read().columns
-        incoming = rows.select(
-            *[F.col(c) if c in rows.columns else F.lit(None).alias(c) for c in columns],
-            F.struct(F.lit(1).alias("gen"), *[F.col(c) for c in order_by]).alias("_rank"),
+        current = self.read()
+        columns = current.columns
+        payload = [c for c in columns if c not in key]
+        # Rank: loaded rows beat stored ones, then ``order_by``; rows that still
+        # tie are told apart by their stored values (greatest wins, NULL lowest),
+        # so the winner never depends on task order.
+        filled = [F.col(c) if c in rows.columns else F.lit(None).cast(current.schema[c].dataType).alias(c) for c in columns]
+        incoming = rows.select(*filled, *[F.col(c).alias(f"_o_{c}") for c in order_by]).select(
+            *columns,
+            F.struct(
+                F.lit(1).alias("gen"),
+                *[F.col(f"_o_{c}").alias(c) for c in order_by],
+                *[F.col(c).alias(f"_v_{c}") for c in payload],
+            ).alias("_rank"),
+        )
+        stored = current.select(
+            *columns,
+            F.struct(
+                F.lit(0).alias("gen"),
+                *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in order_by],
+                *[F.col(c).alias(f"_v_{c}") for c in payload],
+            ).alias("_rank"),
         )
-        empty_rank = F.struct(F.lit(0).alias("gen"), *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in order_by])
-        stored = self.read().select(*columns, empty_rank.alias("_rank"))
         merged = stored.unionByName(incoming)
-        payload = [c for c in columns if c not in key]
         winners = merged.groupBy(*key).agg(
             F.max_by(F.struct(*[F.col(c) for c in payload]), F.col("_rank")).alias("_row")
         )
