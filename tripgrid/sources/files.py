@@ -21,6 +21,11 @@ CSV_ROUND_TRIP = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Reading: an unquoted empty field is NULL and a quoted one (``""``) the empty
+# string.  The parser returns NULL for the former by itself; the null marker is
+# set to a character that never occurs so the latter is not turned into NULL.
+CSV_READ = {**CSV_ROUND_TRIP, "nullValue": "\u0000"}
+
 
 def scan_avro(spark: SparkSession, path: str) -> DataFrame:
     """Avro files (a folder or glob) with their embedded schema."""
@@ -41,7 +46,7 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None, h
         path.removeprefix("file:")
     ):
         raise FileNotFoundError(path)
-    reader = spark.read.options(**CSV_ROUND_TRIP).option("header", header).option("multiLine", "true")
+    reader = spark.read.options(**CSV_READ).option("header", header).option("multiLine", "true")
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -71,7 +76,7 @@ def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "error
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool = False) -> DataFrame:
     """Read CSV written by these writers back with a known schema."""
-    return spark.read.options(**CSV_ROUND_TRIP).option("header", header).option("multiLine", "true").schema(schema).csv(path)
+    return spark.read.options(**CSV_READ).option("header", header).option("multiLine", "true").schema(schema).csv(path)
 
 
 def export_tsv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
