@@ -12,9 +12,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 ES_FORMAT = "org.elasticsearch.spark.sql"
 
@@ -48,13 +48,9 @@ class SearchIndex:
         if self.nodes:
             reader = spark.read.format(ES_FORMAT).option("es.nodes", self.nodes)
             return reader.load(self.name).select(*schema.fieldNames())
-        full = StructType(schema.fields + [StructType.fromJson({"type": "struct", "fields": [
-            {"name": "_doc_id", "type": "string", "nullable": True, "metadata": {}},
-        ]}).fields[0]])
-        docs = spark.read.schema(full).json(f"{self.path.rstrip('/')}/{self.name}")
-        latest = Window.partitionBy("_doc_id").orderBy(F.col("batch").desc())
-        return (
-            docs.withColumn("_pick", F.row_number().over(latest))
-            .filter(F.col("_pick") == 1)
-            .select(*schema.fieldNames())
+        stored = StructType(schema.fields + [StructField("_doc_id", StringType())])
+        docs = spark.read.schema(stored).json(f"{self.path.rstrip('/')}/{self.name}")
+        latest = docs.groupBy("_doc_id").agg(
+            F.max_by(F.struct(*schema.fieldNames()), F.col("batch")).alias("doc")
         )
+        return latest.select("doc.*")
