@@ -46,9 +46,12 @@ def _cell_index(value: Column, low: float, span: float, bits: int) -> Column:
         .when((value >= upper_edge) & (clamped < cells - 1), clamped + 1)
         .otherwise(clamped)
     )
-    return F.when(value >= F.lit(low + span), F.lit(cells - 1)).when(
-        value < F.lit(low), F.lit(0)
-    ).otherwise(corrected)
+    return (
+        F.when(value.isNull(), F.lit(None).cast("long"))
+        .when(value >= F.lit(low + span), F.lit(cells - 1))
+        .when(value < F.lit(low), F.lit(0))
+        .otherwise(corrected)
+    )
 
 
 def with_geohash(df: DataFrame, lat, lng, precision: int = 4, out: str = "geohash") -> DataFrame:
@@ -75,9 +78,8 @@ def with_geohash(df: DataFrame, lat, lng, precision: int = 4, out: str = "geohas
         code = term if code is None else code + term
     digits = F.lpad(F.lower(F.conv(code.cast("string"), 10, 32)), precision, "0")
     hashed = F.translate(digits, _CONV_DIGITS, GEOHASH_ALPHABET)
-    return staged.withColumn(out, F.when(F.col(lng_tmp).isNotNull() & F.col(lat_tmp).isNotNull(), hashed)).drop(
-        lng_tmp, lat_tmp
-    )
+    present = _col(lat).isNotNull() & _col(lng).isNotNull()
+    return staged.withColumn(out, F.when(present, hashed)).drop(lng_tmp, lat_tmp)
 
 
 # Digits ``conv`` produces for base 32 (lower-cased), mapped onto the geohash alphabet.
