@@ -44,6 +44,10 @@ def test_parse_day_accepts_only_real_calendar_days(spark):
         ("2017-2-3", None),
         ("2016-02-29", dt.date(2016, 2, 29)),
         ("2017-02-28 10:00", None),
+        ("2017-02- 3", None),
+        ("+017-02-03", None),
+        ("2017/02/03", None),
+        ("\u000b2017-02-03\n", dt.date(2017, 2, 3)),
     ]
     df = spark.createDataFrame(rows, "s string, want date")
     got = df.select(parse_day("s").alias("d"), "want").collect()

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# White space removed around text values: space, tab, line feed, carriage
+# return, form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def _col(c) -> Column:
@@ -19,13 +21,19 @@ def _col(c) -> Column:
 
 def strip_ws(c) -> Column:
     """Remove leading and trailing white space, tabs and line breaks included."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def parse_day(c, trim: bool = True) -> Column:
-    """Text to DATE: exactly ``YYYY-MM-DD`` and a real calendar day, else NULL."""
+    """Text to DATE: exactly ``YYYY-MM-DD`` and a real calendar day, else NULL.
+
+    The shape test (ten characters, dashes in place) rules out the other forms a
+    cast accepts, such as ``2017-2-3``; the cast then rejects non-digits and
+    impossible days.  Both are cheap compared with a regular expression.
+    """
     text = strip_ws(c) if trim else _col(c)
-    return F.when(text.rlike(_DAY_PATTERN), text.try_cast("date"))
+    shaped = (F.length(text) == 10) & (F.substring(text, 5, 1) == F.lit("-")) & (F.substring(text, 8, 1) == F.lit("-"))
+    return F.when(shaped, text.try_cast("date"))
 
 
 def nights_between(check_in, check_out) -> Column:
@@ -35,4 +43,4 @@ def nights_between(check_in, check_out) -> Column:
 
 def month_of(day: Column) -> Column:
     """Two-digit calendar month ``'01'``-``'12'`` of a date; years are merged."""
-    return F.date_format(day, "MM")
+    return F.lpad(F.month(day).cast("string"), 2, "0")

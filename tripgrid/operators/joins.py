@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.functions.geo import grid_cell
-from tripgrid.operators.sizing import broadcast_if_small
+from tripgrid.operators.sizing import broadcast_when, fits_broadcast
 from tripgrid.schemas import BOOKING_COLUMNS
 
 HOTEL_ATTRIBUTES = ["name", "country", "city", "address", "latitude", "longitude"]
@@ -19,7 +19,7 @@ def join_hotels(bookings: DataFrame, hotels: DataFrame, key: str = "hotel_id") -
     join whose skewed partitions (one hotel holds a tenth of the bookings) are
     split by adaptive execution.
     """
-    dim = broadcast_if_small(hotels.select(F.col("id").alias(key), *HOTEL_ATTRIBUTES))
+    dim = broadcast_when(hotels.select(F.col("id").alias(key), *HOTEL_ATTRIBUTES), fits_broadcast(hotels))
     joined = bookings.join(dim, on=key, how="inner")
     booking_cols = [c for c in BOOKING_COLUMNS if c in bookings.columns]
     return joined.select(*booking_cols, *HOTEL_ATTRIBUTES)
@@ -27,7 +27,7 @@ def join_hotels(bookings: DataFrame, hotels: DataFrame, key: str = "hotel_id") -
 
 def hotels_with_bookings_key(bookings: DataFrame, hotels: DataFrame) -> DataFrame:
     """Bookings whose hotel exists in the hotel table (a semi join, no columns added)."""
-    dim = broadcast_if_small(hotels.select(F.col("id").alias("hotel_id")))
+    dim = broadcast_when(hotels.select(F.col("id").alias("hotel_id")), fits_broadcast(hotels))
     return bookings.join(dim, on="hotel_id", how="left_semi")
 
 
@@ -55,7 +55,7 @@ def join_weather_grid(hotels: DataFrame, weather: DataFrame, digits: int = 1) ->
     The hotel's rounded coordinates replace its stored ones.  Points just across a
     cell edge do not match.  Hotel cells are the small side.
     """
-    cells = broadcast_if_small(hotel_cells(hotels, digits))
+    cells = broadcast_when(hotel_cells(hotels, digits), fits_broadcast(hotels))
     readings = weather_cells(weather, digits)
     joined = readings.join(cells, on=["cell_lat", "cell_lng"], how="inner")
     return joined.select(

@@ -1,9 +1,12 @@
 """Size-checked broadcasting.
 
 A side is broadcast only when a bounded probe proves it small: the probe counts at
-most ``max_rows + 1`` rows, so it stops early on a large input.  Above the bound the
-frame is returned unchanged and Spark plans a shuffle join, where adaptive execution
-can still switch to a broadcast from runtime sizes or split skewed partitions.
+most ``max_rows + 1`` rows of a base table, so it stops early on a large input and
+reads nothing else.  Frames derived from that table with at most one row per base
+row (hotel cells, per-hotel aggregates) inherit the proof, so they are broadcast
+without being computed twice.  Above the bound the frame is left to the planner:
+a shuffle join, which adaptive execution may still turn into a broadcast from
+runtime sizes, and whose skewed partitions it splits.
 """
 
 from __future__ import annotations
@@ -11,12 +14,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a dimension may have to be broadcast (a few tens of MB for narrow rows).
+# Rows a dimension may have to be broadcast (tens of MB for the narrow rows used).
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+def fits_broadcast(base: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``base`` has at most ``max_rows`` rows (a bounded count)."""
+    return base.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_when(df: DataFrame, small: bool) -> DataFrame:
+    """``broadcast(df)`` when its size bound is proven, else ``df`` unchanged."""
+    return F.broadcast(df) if small else df
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    """``broadcast(df)`` when ``df`` itself has at most ``max_rows`` rows."""
+    return broadcast_when(df, fits_broadcast(df, max_rows))
