@@ -3,6 +3,9 @@
 Booking dates arrive as text that may be padded, empty, ``n/a`` or an impossible
 day.  They are parsed strictly as ``YYYY-MM-DD`` after removing surrounding white
 space; anything else becomes NULL instead of failing the job.
+
+Each expression is also available as SQL text (``*_sql``) so that a whole
+expression reaches the JVM in one call.
 """
 
 from __future__ import annotations
@@ -13,34 +16,62 @@ from pyspark.sql import functions as F
 # White space removed around text values: space, tab, line feed, carriage
 # return, form feed and vertical tab.
 WHITE_SPACE = " \t\n\r\f\u000b"
+_WHITE_SPACE_SQL = "concat(' ', char(9), char(10), char(13), char(12), char(11))"
+
+
+def ident(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def strip_ws(c) -> Column:
-    """Remove leading and trailing white space, tabs and line breaks included."""
-    return F.btrim(_col(c), F.lit(WHITE_SPACE))
+def strip_ws_sql(sql: str) -> str:
+    return f"btrim({sql}, {_WHITE_SPACE_SQL})"
 
 
-def parse_day(c, trim: bool = True) -> Column:
-    """Text to DATE: exactly ``YYYY-MM-DD`` and a real calendar day, else NULL.
+def parse_day_sql(sql: str, trim: bool = True) -> str:
+    """SQL text of ``parse_day`` applied to the SQL expression ``sql``.
 
     The shape test (ten characters, dashes in place) rules out the other forms a
     cast accepts, such as ``2017-2-3``; the cast then rejects non-digits and
     impossible days.  Both are cheap compared with a regular expression.
     """
-    text = strip_ws(c) if trim else _col(c)
+    t = strip_ws_sql(sql) if trim else sql
+    return (
+        f"CASE WHEN length({t}) = 10 AND substr({t}, 5, 1) = '-' AND substr({t}, 8, 1) = '-' "
+        f"THEN try_cast({t} AS DATE) END"
+    )
+
+
+def nights_sql(check_in: str, check_out: str) -> str:
+    """SQL text of the nights between two text date columns."""
+    return f"datediff({parse_day_sql(ident(check_out))}, {parse_day_sql(ident(check_in))})"
+
+
+def strip_ws(c) -> Column:
+    """Remove leading and trailing white space, tabs and line breaks included."""
+    if isinstance(c, str):
+        return F.expr(strip_ws_sql(ident(c)))
+    return F.btrim(c, F.lit(WHITE_SPACE))
+
+
+def parse_day(c, trim: bool = True) -> Column:
+    """Text to DATE: exactly ``YYYY-MM-DD`` and a real calendar day, else NULL."""
+    if isinstance(c, str):
+        return F.expr(parse_day_sql(ident(c), trim))
+    text = strip_ws(c) if trim else c
     shaped = (F.length(text) == 10) & (F.substring(text, 5, 1) == F.lit("-")) & (F.substring(text, 8, 1) == F.lit("-"))
     return F.when(shaped, text.try_cast("date"))
 
 
-def nights_between(check_in, check_out) -> Column:
+def nights_between(check_in: str, check_out: str) -> Column:
     """Nights of a stay: check-out day minus check-in day, NULL if either is NULL."""
-    return F.datediff(parse_day(check_out), parse_day(check_in))
+    return F.expr(nights_sql(check_in, check_out))
 
 
 def month_of(day: Column) -> Column:
     """Two-digit calendar month ``'01'``-``'12'`` of a date; years are merged."""
-    return F.lpad(F.month(day).cast("string"), 2, "0")
+    return F.lpad(F.month(_col(day)).cast("string"), 2, "0")

@@ -32,18 +32,14 @@ def bookings_in_year(bookings: DataFrame, year: int) -> DataFrame:
 
 def classify_stays(bookings: DataFrame) -> DataFrame:
     """``(site_name, stay_type)`` for every booking row."""
-    return bookings.select("site_name", stay_type(nights_between("srch_ci", "srch_co")).alias("stay_type"))
+    nights = bookings.select("site_name", nights_between("srch_ci", "srch_co").alias("nights"))
+    return nights.select("site_name", stay_type("nights").alias("stay_type"))
 
 
 def long_stays(bookings: DataFrame, over: int = 7) -> DataFrame:
     """Bookings of more than ``over`` nights, with parsed dates."""
-    return (
-        bookings.select(
-            "hotel_id",
-            parse_day("srch_ci").alias("ci"),
-            parse_day("srch_co").alias("co"),
-        )
-        .filter(F.datediff("co", "ci") > over)
+    return bookings.select("hotel_id", parse_day("srch_ci").alias("ci"), parse_day("srch_co").alias("co")).filter(
+        F.datediff("co", "ci") > over
     )
 
 
@@ -53,13 +49,11 @@ def invalid_stay_hotels(joined: DataFrame, include_long: bool = False) -> DataFr
     ``joined`` is bookings joined to hotels.  With ``include_long`` stays over 30
     nights are listed as well.  Stays with unknown length are never listed.
     """
-    nights = nights_between("srch_ci", "srch_co")
-    cond = nights < 2
+    listed = joined.select("name", "country", "city", "srch_ci", "srch_co", nights_between("srch_ci", "srch_co").alias("nights"))
+    cond = F.col("nights") < 2
     if include_long:
-        cond = cond | (nights > 30)
-    return joined.select(
-        "name", "country", "city", "srch_ci", "srch_co", nights.alias("nights")
-    ).filter(cond)
+        cond = cond | (F.col("nights") > 30)
+    return listed.filter(cond)
 
 
 def distinct_bookings(bookings: DataFrame) -> DataFrame:

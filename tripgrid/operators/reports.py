@@ -18,22 +18,21 @@ def stay_type_counts(classified: DataFrame, by: Sequence[str]) -> DataFrame:
     Uses ``count_if`` per type instead of ``pivot``: the five columns are fixed,
     no extra job discovers pivot values, and it also works on streams.
     """
-    return classified.groupBy(*by).agg(
-        *[F.count_if(F.col("stay_type") == F.lit(t)).alias(t) for t in STAY_TYPES]
-    )
+    return classified.groupBy(*by).agg(*[F.expr(f"count_if(stay_type = '{t}')").alias(t) for t in STAY_TYPES])
 
 
 def stay_profile(bookings: DataFrame, by: Sequence[str] = ("site_name",)) -> DataFrame:
     """Stay-type counts per group and the dominant stay type.
 
-    ``by`` may name booking columns or the derived ``year`` of check-in.
+    ``by`` may name booking columns or the derived ``year`` of check-in.  Nights
+    are computed once per row and the label derived from that column.
     """
-    nights = nights_between("srch_ci", "srch_co")
-    keyed = bookings.select(
-        *[F.year(parse_day("srch_ci")).alias("year") if c == "year" else F.col(c) for c in by],
-        stay_type(nights).alias("stay_type"),
-    )
-    counts = stay_type_counts(keyed, list(by))
+    keys = [parse_day("srch_ci").alias("year") if c == "year" else F.col(c) for c in by]
+    keyed = bookings.select(*keys, nights_between("srch_ci", "srch_co").alias("nights"))
+    if "year" in by:
+        keyed = keyed.withColumn("year", F.year("year"))
+    typed = keyed.select(*by, stay_type("nights").alias("stay_type"))
+    counts = stay_type_counts(typed, list(by))
     return counts.withColumn("most_popular_stay_type", dominant_stay_type())
 
 

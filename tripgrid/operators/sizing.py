@@ -11,6 +11,8 @@ runtime sizes, and whose skewed partitions it splits.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +20,17 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+# Proofs already made, per DataFrame object, so operators sharing one dimension
+# frame probe it once.
+_PROVEN: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
 def fits_broadcast(base: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """True when ``base`` has at most ``max_rows`` rows (a bounded count)."""
-    return base.limit(max_rows + 1).count() <= max_rows
+    known = _PROVEN.setdefault(base, {})
+    if max_rows not in known:
+        known[max_rows] = base.limit(max_rows + 1).count() <= max_rows
+    return known[max_rows]
 
 
 def broadcast_when(df: DataFrame, small: bool) -> DataFrame:

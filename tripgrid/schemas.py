@@ -103,3 +103,65 @@ STAY_TYPES = [
     "standard_extended_stay_cnt",
     "long_stay_cnt",
 ]
+
+GAZETTEER = T.StructType(
+    [
+        T.StructField("full_address", T.StringType()),
+        T.StructField("candidate_rank", T.IntegerType()),
+        T.StructField("lat", T.DoubleType()),
+        T.StructField("lng", T.DoubleType()),
+    ]
+)
+
+TOPIC_LOG = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("key", T.BinaryType()),
+        T.StructField("value", T.BinaryType()),
+    ]
+)
+
+APP_LOGS = T.StructType(
+    [
+        T.StructField("file_path", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
+VIDEO_UPLOADS = T.StructType(
+    [
+        T.StructField("video_id", T.StringType()),
+        T.StructField("load_id", T.IntegerType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("tag", T.StringType()),
+        T.StructField("added_year", T.IntegerType()),
+        T.StructField("added_date", T.TimestampType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("description", T.StringType()),
+        T.StructField("user_id", T.StringType()),
+    ]
+)
+
+VIDEO_ENCODINGS = T.StructType(
+    [
+        T.StructField("video_id", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("encoding", VIDEO_ENCODING),
+    ]
+)
+
+# Stored schema of each lake table, so scans need no schema inference.
+LAKE_TABLES = {
+    "bookings": BOOKINGS,
+    "hotels": HOTELS,
+    "gazetteer": GAZETTEER,
+    "weather": WEATHER,
+    "topic_messages": TOPIC_LOG,
+    "app_logs": APP_LOGS,
+    "video_uploads": VIDEO_UPLOADS,
+    "video_encodings": VIDEO_ENCODINGS,
+}

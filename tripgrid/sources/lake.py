@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripgrid.schemas import LAKE_TABLES
+
 
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under the lake ``root``."""
@@ -11,5 +13,11 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan table ``name``; filters and projections push down into the Parquet scan."""
-    return spark.read.parquet(table_path(root, name))
+    """Scan table ``name``; filters and projections push down into the Parquet scan.
+
+    Known tables are read with their stored schema, so no job runs to infer it.
+    """
+    reader = spark.read
+    if name in LAKE_TABLES:
+        reader = reader.schema(LAKE_TABLES[name])
+    return reader.parquet(table_path(root, name))

@@ -32,9 +32,10 @@ def create_namespace(spark: SparkSession, namespace: str) -> None:
 class KeyedTable:
     """Handle on a keyed table in the catalog."""
 
-    def __init__(self, spark: SparkSession, name: str):
+    def __init__(self, spark: SparkSession, name: str, props: dict[str, str] | None = None):
         self.spark = spark
         self.name = name
+        self._props_cache = dict(props) if props else None
 
     # -- definition -----------------------------------------------------------------
     @classmethod
@@ -54,8 +55,8 @@ class KeyedTable:
         ``clustering`` the order inside them (``"col DESC"`` allowed).
         """
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+        # The first version folder does not exist yet; the table reads as empty.
         first = f"{root.rstrip('/')}/v0"
-        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(first)
         props = {
             KEY_PROP: ",".join(key),
             CLUSTER_PROP: ";".join(clustering),
@@ -68,11 +69,13 @@ class KeyedTable:
             f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet LOCATION '{_quote_path(first)}' "
             f"TBLPROPERTIES ({prop_sql})"
         )
-        return cls(spark, name)
+        return cls(spark, name, props)
 
     def _props(self) -> dict[str, str]:
-        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()
-        return {r["key"]: r["value"] for r in rows}
+        if self._props_cache is None:
+            rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()
+            self._props_cache = {r["key"]: r["value"] for r in rows}
+        return self._props_cache
 
     @property
     def key(self) -> list[str]:
@@ -107,6 +110,7 @@ class KeyedTable:
         stored.write.mode("errorifexists").parquet(target)
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{_quote_path(target)}'")
         self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{VERSION_PROP}'='{version}')")
+        props[VERSION_PROP] = str(version)
         self.spark.catalog.refreshTable(self.name)
 
     # -- maintenance --------------------------------------------------------------------
