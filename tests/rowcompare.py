@@ -23,40 +23,58 @@ def lake_connection(lake: str, tables: list[str] | None = None) -> duckdb.DuckDB
     return con
 
 
-def normalize(value, digits: int = 6):
-    """A hashable, engine-neutral form of one value."""
+def normalize(value, float_form=None):
+    """A hashable, engine-neutral form of one value; floats go through ``float_form``."""
     if value is None:
         return None
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
-        return round(value, digits) + 0.0
+        return float_form(value) if float_form else value + 0.0
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value
     if isinstance(value, dict):
-        return tuple((k, normalize(v, digits)) for k, v in value.items())
+        return tuple((k, normalize(v, float_form)) for k, v in value.items())
     if hasattr(value, "asDict"):
-        return tuple((k, normalize(v, digits)) for k, v in value.asDict().items())
+        return tuple((k, normalize(v, float_form)) for k, v in value.asDict().items())
     if isinstance(value, (list, tuple)):
-        return tuple(normalize(v, digits) for v in value)
+        return tuple(normalize(v, float_form) for v in value)
     if isinstance(value, (bytes, bytearray)):
         return bytes(value)
     return value
 
 
-def rows_of(records, digits: int = 6) -> Counter:
-    return Counter(tuple(normalize(v, digits) for v in r) for r in records)
+def _significant(x: float) -> str:
+    return f"{x:.10g}"
 
 
-def diff(spark_rows, duck_rows, digits: int = 6) -> str:
-    """Empty when both sides hold the same multiset of rows, else a short report."""
-    a, b = rows_of(spark_rows, digits), rows_of(duck_rows, digits)
+def _coarse(x: float) -> float:
+    return round(x, 3) + 0.0
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def diff(spark_rows, duck_rows) -> str:
+    """Empty when both sides hold the same multiset of rows, else a short report.
+
+    Floats are compared to 10 significant digits; rows that differ only in float
+    noise beyond that (summation order) are matched pairwise with a tolerance.
+    """
+    a = Counter(tuple(normalize(v, _significant) for v in r) for r in spark_rows)
+    b = Counter(tuple(normalize(v, _significant) for v in r) for r in duck_rows)
     if a == b:
         return ""
-    # Retry at lower precision to absorb float summation-order differences.
-    if digits > 4 and rows_of(spark_rows, 4) == rows_of(duck_rows, 4):
+    left = sorted((tuple(normalize(v) for v in r) for r in spark_rows), key=lambda r: repr(normalize(r, _coarse)))
+    right = sorted((tuple(normalize(v) for v in r) for r in duck_rows), key=lambda r: repr(normalize(r, _coarse)))
+    if len(left) == len(right) and all(_close(x, y) for x, y in zip(left, right)):
         return ""
     only_a, only_b = a - b, b - a
     return (
