@@ -74,6 +74,38 @@ def validate_hotel_coordinates(
     return verified
 
 
+VERIFIED_MESSAGE = "id bigint, latitude double, longitude double, address string, geohash string"
+
+
+def verified_hotel_messages(
+    spark: SparkSession, hotels_csv: str, gazetteer: DataFrame, store: TopicStore | None = None, topic: str = "verified_hotels"
+) -> DataFrame:
+    """Validate hotel coordinates, publish the valid hotels and read the messages back.
+
+    Each message is decoded from its quoted CSV payload into id, whole-degree
+    latitude and longitude, lookup address and geohash, so the published payload
+    can be checked against the hotels it came from.
+    """
+    store = store or TopicStore(path=scratch_path(spark, "verified-hotels-topic"))
+    validate_hotel_coordinates(spark, hotels_csv, gazetteer, store, topic)
+    messages = read_topic(spark, store, topic)
+    decoded = messages.select(F.from_csv(F.col("value").cast("string"), VERIFIED_MESSAGE, {"escape": '"'}).alias("m"))
+    return decoded.select("m.*")
+
+
+def undated_weather_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Weather topic messages whose date does not read: partition, offset and raw text.
+
+    These are the lines a weather ingest sets aside instead of loading.
+    """
+    store = TopicStore(path=table_path(root, "topic_messages"))
+    messages = read_topic(spark, store, "weather")
+    decoded = decode_weather(messages, carry=("partition", "offset", "value"))
+    return decoded.filter(F.col("wthr_date").isNull()).select(
+        "partition", "offset", F.col("value").cast("string").alias("raw")
+    )
+
+
 # ---------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over tables registered under their own names.
 # ---------------------------------------------------------------------------------
@@ -138,3 +170,9 @@ SELECT partition, "offset",
             THEN TRY_CAST(regexp_replace(f[5], '^\s+|\s+$', '', 'g') AS DATE) END AS wthr_date
 FROM (SELECT partition, "offset", string_split(decode(value), chr(9)) AS f FROM topic_messages WHERE topic = 'weather')
 """
+
+UNDATED_WEATHER_MESSAGES_SQL = f"""
+SELECT m.partition, m."offset", decode(m.value) AS raw
+FROM topic_messages m JOIN ({DECODE_WEATHER_TOPIC_SQL}) d ON d.partition = m.partition AND d."offset" = m."offset"
+WHERE m.topic = 'weather' AND d.wthr_date IS NULL
+"""

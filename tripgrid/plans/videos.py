@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from tripgrid.schemas import VIDEO_ENCODING
 from tripgrid.session import scratch_path
 from tripgrid.sources.lake import read_table
-from tripgrid.tables.keyed import KeyedTable, create_namespace, lookup_by_key
+from tripgrid.tables.keyed import KeyedTable, create_namespace, lookup_by_key, slice_predicate
 
 NAMESPACE = "catalogue"
 FEED_ORDER = ["load_id", "line_no"]
@@ -172,29 +172,23 @@ def lookup_title_year(spark: SparkSession, root: str, location: str | None = Non
     return lookup_by_key(table, title=first["title"], added_year=first["added_year"]).select("title", "added_year")
 
 
-# Fixed slices of the tag-year table: (slice name, tag or None for any, year, compare).
+# Fixed slices of the tag-year table: name, tag (None for any), year, before-year.
 TAG_YEAR_SLICES = [
     ("all", None, None, None),
-    ("teaser_2015", "teaser", 2015, "="),
-    ("howto_2014", "howto", 2014, "="),
-    ("review_2014", "review", 2014, "="),
-    ("howto_before_2015", "howto", 2015, "<"),
-    ("before_2015", None, 2015, "<"),
+    ("teaser_2015", "teaser", 2015, None),
+    ("howto_2014", "howto", 2014, None),
+    ("review_2014", "review", 2014, None),
+    ("howto_before_2015", "howto", None, 2015),
+    ("before_2015", None, None, 2015),
 ]
 
 
 def count_tag_year_slices(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Row counts of the tag-year table for the whole table and fixed slices, in one scan."""
     table = load_videos_by_tag_year(spark, root, location)
-    counts = []
-    for name, tag, year, op in TAG_YEAR_SLICES:
-        cond = F.lit(True)
-        if tag is not None:
-            cond = cond & (F.col("tag") == F.lit(tag))
-        if year is not None:
-            cond = cond & ((F.col("added_year") == year) if op == "=" else (F.col("added_year") < year))
-        counts.append(F.count_if(cond).alias(name))
-    wide = table.agg(*counts)
+    wide = table.agg(
+        *[F.count_if(slice_predicate(tag, year, before)).alias(name) for name, tag, year, before in TAG_YEAR_SLICES]
+    )
     stacked = F.explode(
         F.array(*[F.struct(F.lit(name).alias("slice"), F.col(name).alias("cnt")) for name, *_ in TAG_YEAR_SLICES])
     )

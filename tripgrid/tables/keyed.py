@@ -189,3 +189,25 @@ def lookup_by_key(table: DataFrame, **key) -> DataFrame:
         term = F.col(c) == F.lit(v)
         cond = term if cond is None else cond & term
     return table.filter(cond) if cond is not None else table
+
+
+def slice_predicate(tag: str | None = None, year: int | None = None, before: int | None = None) -> Column:
+    """Rows of one tag (if given) in one year, or before a year (if given)."""
+    cond = F.lit(True)
+    if tag is not None:
+        cond = cond & (F.col("tag") == F.lit(tag))
+    if year is not None:
+        cond = cond & (F.col("added_year") == F.lit(year))
+    if before is not None:
+        cond = cond & (F.col("added_year") < F.lit(before))
+    return cond
+
+
+def slice_by_key(table: DataFrame, tag: str | None = None, year: int | None = None, before: int | None = None) -> DataFrame:
+    """A tag's rows for one year or before a year; also a year alone."""
+    return table.filter(slice_predicate(tag, year, before))
+
+
+def count_rows(df: DataFrame) -> DataFrame:
+    """Row count of a table or slice as one row; 0 when empty."""
+    return df.agg(F.count(F.lit(1)).alias("cnt"))
