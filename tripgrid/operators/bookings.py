@@ -10,6 +10,11 @@ from tripgrid.functions.stays import stay_type
 from tripgrid.schemas import BOOKING_COLUMNS
 
 
+def drop_missing(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows whose ``columns`` are all non-NULL."""
+    return df.dropna(how="any", subset=columns)
+
+
 def with_nights(bookings: DataFrame, name: str = "nights") -> DataFrame:
     """Add the number of nights of each stay (may be negative, zero or NULL)."""
     return bookings.withColumn(name, nights_between("srch_ci", "srch_co"))

@@ -62,13 +62,21 @@ def hotel_month_counts(bookings: DataFrame) -> DataFrame:
     )
 
 
+def first_rows(df: DataFrame, n: int, order_by: Sequence[Column | str]) -> DataFrame:
+    """The first ``n`` rows in ``order_by``, which should be a total order.
+
+    Spark runs this as a per-partition top-n and a merge of those candidates.
+    """
+    return df.orderBy(*order_by).limit(n)
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, keep: Sequence[str]) -> DataFrame:
     """The first ``k`` rows in a total ``order``, numbered 1..k as ``rank``.
 
     The limit runs as a per-partition top-k followed by a merge of at most
     ``k`` rows per partition; only those rows reach the numbering window.
     """
-    top = df.orderBy(*order).limit(k)
+    top = first_rows(df, k, order)
     numbered = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return numbered.select("rank", *keep)
 

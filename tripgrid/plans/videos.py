@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripgrid.operators.reports import first_rows
 from tripgrid.schemas import VIDEO_ENCODING
 from tripgrid.session import scratch_path
 from tripgrid.sources.lake import read_table
@@ -198,7 +199,7 @@ def count_tag_year_slices(spark: SparkSession, root: str, location: str | None =
 def first_videos(spark: SparkSession, root: str, location: str | None = None, n: int = 10) -> DataFrame:
     """Preview: the first ``n`` videos in key order."""
     table = load_videos(spark, root, location)
-    return table.orderBy(F.col("video_id").asc()).limit(n)
+    return first_rows(table, n, [F.col("video_id").asc()])
 
 
 # ---------------------------------------------------------------------------------
