@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripgrid.functions.dates import nights_between, parse_day
 from tripgrid.functions.stays import stay_type
+from tripgrid.operators.sizing import broadcast_when, fits_broadcast
 from tripgrid.schemas import BOOKING_COLUMNS
 
 
@@ -74,17 +75,20 @@ def count_by_id(bookings: DataFrame) -> DataFrame:
 def repeated_booking_ids(bookings: DataFrame) -> DataFrame:
     """Booking ids on two or more rows, with their row count and distinct versions.
 
-    Rows are first hash-partitioned by id; both aggregations (per distinct row,
-    then per id) reuse that partitioning, so the plan has a single shuffle.
+    Rows per id are counted first over the id column alone (a map-side combined
+    aggregate).  Only the rows of repeated ids, a small share of the table, are
+    then compared in full: they are picked with a semi join (broadcast when the
+    repeated ids are proven few), hash-partitioned by id once, and both the
+    distinct-row and the per-id aggregation reuse that partitioning.
     """
-    per_version = (
-        bookings.select(*BOOKING_COLUMNS)
-        .repartition("id")
+    counts = bookings.groupBy("id").agg(F.count(F.lit(1)).alias("cnt")).filter(F.col("cnt") >= 2)
+    repeated_ids = broadcast_when(counts.select("id"), fits_broadcast(counts))
+    repeated_rows = bookings.select(*BOOKING_COLUMNS).join(repeated_ids, on="id", how="left_semi")
+    versions = (
+        repeated_rows.repartition("id")
         .groupBy(*BOOKING_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
+        .groupBy("id")
+        .agg(F.count(F.lit(1)).alias("versions"))
     )
-    return (
-        per_version.groupBy("id")
-        .agg(F.sum("copies").alias("cnt"), F.count(F.lit(1)).alias("versions"))
-        .filter(F.col("cnt") >= 2)
-    )
+    return counts.join(versions, on="id", how="inner").select("id", "cnt", "versions")

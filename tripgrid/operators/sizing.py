@@ -11,8 +11,6 @@ runtime sizes, and whose skewed partitions it splits.
 
 from __future__ import annotations
 
-import weakref
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,17 +18,28 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-# Proofs already made, per DataFrame object, so operators sharing one dimension
-# frame probe it once.
-_PROVEN: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+# Proofs already made in this process, keyed by the frame's plan and the files
+# it reads, so operators and jobs sharing one dimension probe it once.  New or
+# rewritten files (Spark writes new file names) give a new key.
+_PROVEN: dict[tuple, bool] = {}
+
+
+def _proof_key(base: DataFrame, max_rows: int) -> tuple | None:
+    try:
+        return (base.semanticHash(), tuple(sorted(base.inputFiles())), max_rows)
+    except Exception:
+        return None
 
 
 def fits_broadcast(base: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """True when ``base`` has at most ``max_rows`` rows (a bounded count)."""
-    known = _PROVEN.setdefault(base, {})
-    if max_rows not in known:
-        known[max_rows] = base.limit(max_rows + 1).count() <= max_rows
-    return known[max_rows]
+    key = _proof_key(base, max_rows)
+    if key is not None and key in _PROVEN:
+        return _PROVEN[key]
+    fits = base.limit(max_rows + 1).count() <= max_rows
+    if key is not None and len(_PROVEN) < 10_000:
+        _PROVEN[key] = fits
+    return fits
 
 
 def broadcast_when(df: DataFrame, small: bool) -> DataFrame:
