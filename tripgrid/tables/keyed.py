@@ -10,6 +10,7 @@ the previous version in place.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -100,7 +101,9 @@ class KeyedTable:
         """Write ``rows`` as the next version and point the table at it."""
         props = self._props()
         version = int(props[VERSION_PROP]) + 1
-        target = f"{props[ROOT_PROP]}/v{version}"
+        # A unique folder per attempt: a retried change never meets the files of
+        # an attempt that failed half-way, and readers keep the previous version.
+        target = f"{props[ROOT_PROP]}/v{version}-{uuid.uuid4().hex[:8]}"
         order = self._order()
         stored = rows.select(*self.read().columns)
         if order:
