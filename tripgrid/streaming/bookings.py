@@ -66,16 +66,17 @@ def publish_stay_report(stream: DataFrame, report_root: str, checkpoint: str, ye
 
 
 def read_stay_report(spark: SparkSession, report_root: str) -> DataFrame:
-    """The newest complete stay report written by ``publish_stay_report``."""
-    import os
-
-    local = report_root.removeprefix("file:")
-    epochs = sorted(
-        int(name.split("=", 1)[1])
-        for name in os.listdir(local)
-        if name.startswith("epoch=") and os.path.exists(os.path.join(local, name, "_SUCCESS"))
+    """The newest complete stay report written by ``publish_stay_report``.
+
+    Complete epochs are those whose folder holds the ``_SUCCESS`` marker; they are
+    listed through Spark's file source, so this works on any shared file system.
+    """
+    root = report_root.rstrip("/")
+    markers = spark.read.format("binaryFile").load(f"{root}/epoch=*/_SUCCESS").select(
+        F.regexp_extract("path", r"/epoch=([0-9]+)/_SUCCESS$", 1).cast("long").alias("epoch")
     )
-    return spark.read.parquet(f"{report_root.rstrip('/')}/epoch={epochs[-1]}")
+    latest = markers.agg(F.max("epoch").alias("epoch")).first()["epoch"]
+    return spark.read.parquet(f"{root}/epoch={latest}")
 
 
 def export_valid_stays_stream(stream: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
