@@ -52,31 +52,30 @@ def publish_stay_report(stream: DataFrame, report_root: str, checkpoint: str, ye
     """Keep the stay report for ``year`` current: after each batch the full report is written.
 
     The running counts live in the query's state store.  Each batch writes the
-    whole report into its own ``epoch=<batch id>`` folder (a replayed batch
-    overwrites its folder); ``read_stay_report`` reads the newest complete one.
+    whole report into its own ``reports/epoch=<batch id>`` folder (a replayed
+    batch overwrites its folder) and then a commit record under ``commits``;
+    ``read_stay_report`` reads the newest committed report.
     """
     counts = stay_profile_stream(stream, year)
+    root = report_root.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         report = batch.withColumn("most_popular_stay_type", dominant_stay_type())
-        report.write.mode("overwrite").parquet(f"{report_root.rstrip('/')}/epoch={batch_id}")
+        report.write.mode("overwrite").parquet(f"{root}/reports/epoch={batch_id}")
+        batch.sparkSession.createDataFrame([(batch_id,)], "committed long").write.mode("overwrite").json(
+            f"{root}/commits/epoch={batch_id}"
+        )
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(write)
     return start(writer, checkpoint, once)
 
 
 def read_stay_report(spark: SparkSession, report_root: str) -> DataFrame:
-    """The newest complete stay report written by ``publish_stay_report``.
-
-    Complete epochs are those whose folder holds the ``_SUCCESS`` marker; they are
-    listed through Spark's file source, so this works on any shared file system.
-    """
+    """The newest committed stay report written by ``publish_stay_report``."""
     root = report_root.rstrip("/")
-    markers = spark.read.format("binaryFile").load(f"{root}/epoch=*/_SUCCESS").select(
-        F.regexp_extract("path", r"/epoch=([0-9]+)/_SUCCESS$", 1).cast("long").alias("epoch")
-    )
-    latest = markers.agg(F.max("epoch").alias("epoch")).first()["epoch"]
-    return spark.read.parquet(f"{root}/epoch={latest}")
+    commits = spark.read.schema("committed long").json(f"{root}/commits")
+    latest = commits.agg(F.max("committed").alias("epoch")).first()["epoch"]
+    return spark.read.parquet(f"{root}/reports/epoch={latest}")
 
 
 def export_valid_stays_stream(stream: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
