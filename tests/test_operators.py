@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from collections import defaultdict
 
-from pyspark.sql import functions as F
 
 from tripgrid.operators import bookings as bops
 from tripgrid.operators import reports, stay_weather, weather

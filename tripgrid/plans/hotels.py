@@ -10,7 +10,7 @@ from tripgrid.schemas import HOTELS
 from tripgrid.session import scratch_path
 from tripgrid.sources.files import scan_csv
 from tripgrid.sources.lake import read_table, table_path
-from tripgrid.sources.topics import TopicStore, decode_hotels, decode_weather, publish, read_topic
+from tripgrid.sources.topics import CSV_RECORD_OUT, TopicStore, decode_hotels, decode_weather, publish, read_topic
 
 
 def geocode_hotels(spark: SparkSession, root: str) -> DataFrame:
@@ -66,10 +66,7 @@ def validate_hotel_coordinates(
     )
     store = store or TopicStore(path=scratch_path(spark, "verified-hotels-topic"))
     valid = verified.filter(F.col("status") == "valid")
-    record = F.to_csv(
-        F.struct("id", "latitude", "longitude", "address", "geohash"),
-        {"quote": '"', "escape": '"', "quoteAll": "true"},
-    )
+    record = F.to_csv(F.struct("id", "latitude", "longitude", "address", "geohash"), {**CSV_RECORD_OUT, "quoteAll": "true"})
     publish(valid, record, store, topic)
     return verified
 
