@@ -78,15 +78,15 @@ def repeated_booking_ids(bookings: DataFrame) -> DataFrame:
     Rows per id are counted first over the id column alone (a map-side combined
     aggregate).  Only the rows of repeated ids, a small share of the table, are
     then compared in full: they are picked with a semi join (broadcast when the
-    repeated ids are proven few), hash-partitioned by id once, and both the
-    distinct-row and the per-id aggregation reuse that partitioning.
+    repeated ids are proven few) and counted per distinct row, then per id.
+    Both aggregations combine map-side before their shuffle, so many copies of
+    one row, or many versions of one id, never pile up in a single task.
     """
     counts = bookings.groupBy("id").agg(F.count(F.lit(1)).alias("cnt")).filter(F.col("cnt") >= 2)
     repeated_ids = broadcast_when(counts.select("id"), fits_broadcast(counts))
     repeated_rows = bookings.select(*BOOKING_COLUMNS).join(repeated_ids, on="id", how="left_semi")
     versions = (
-        repeated_rows.repartition("id")
-        .groupBy(*BOOKING_COLUMNS)
+        repeated_rows.groupBy(*BOOKING_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .groupBy("id")
         .agg(F.count(F.lit(1)).alias("versions"))
