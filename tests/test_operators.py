@@ -155,3 +155,14 @@ def test_plans_have_no_cartesian_product_or_python(spark, data_dir):
         plan = job(spark, lake)._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_join_hotels_on_either_key(spark):
+    hotels = spark.createDataFrame([(7, "H7", "US", "X", "a", 1.0, 2.0), (10, "H10", "FR", "Y", "b", 3.0, 4.0)], HOTELS)
+    rows = [booking(7, "2017-01-01", "2017-01-02", hotel=10), booking(8, "2017-01-01", "2017-01-02", hotel=7),
+            booking(9, "2017-01-01", "2017-01-02", hotel=None)]
+    df = spark.createDataFrame(rows, BOOKINGS)
+    by_hotel = sorted((r.id, r.name) for r in join_hotels(df, hotels).collect())
+    by_booking = sorted((r.id, r.name) for r in join_hotels(df, hotels, key="id").collect())
+    assert by_hotel == [(7, "H10"), (8, "H7")]
+    assert by_booking == [(7, "H7")]
