@@ -50,16 +50,34 @@ def _significant(x: float) -> str:
     return f"{x:.10g}"
 
 
-def _coarse(x: float) -> float:
-    return round(x, 3) + 0.0
-
-
-def _close(a, b) -> bool:
-    if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
-    if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
-    return a == b
+def _shape(row):
+    """The row with every float replaced by a marker: the part compared exactly."""
+    return tuple(_shape(v) if isinstance(v, tuple) else ("<float>" if isinstance(v, float) else v) for v in row)
+
+
+def _floats(row) -> list[float]:
+    out = []
+    for v in row:
+        if isinstance(v, tuple):
+            out.extend(_floats(v))
+        elif isinstance(v, float):
+            out.append(v)
+    return out
+
+
+def _tolerant_equal(left_rows, right_rows) -> bool:
+    """Same rows up to float noise: grouped by their exact part, floats matched in order."""
+    groups: dict = {}
+    for side, rows in ((0, left_rows), (1, right_rows)):
+        for r in rows:
+            groups.setdefault(repr(_shape(r)), ([], []))[side].append(_floats(r))
+    for left, right in groups.values():
+        if len(left) != len(right):
+            return False
+        for a, b in zip(sorted(left), sorted(right)):
+            if not all(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9) for x, y in zip(a, b)):
+                return False
+    return True
 
 
 def diff(spark_rows, duck_rows) -> str:
@@ -72,9 +90,9 @@ def diff(spark_rows, duck_rows) -> str:
     b = Counter(tuple(normalize(v, _significant) for v in r) for r in duck_rows)
     if a == b:
         return ""
-    left = sorted((tuple(normalize(v) for v in r) for r in spark_rows), key=lambda r: repr(normalize(r, _coarse)))
-    right = sorted((tuple(normalize(v) for v in r) for r in duck_rows), key=lambda r: repr(normalize(r, _coarse)))
-    if len(left) == len(right) and all(_close(x, y) for x, y in zip(left, right)):
+    left = [tuple(normalize(v) for v in r) for r in spark_rows]
+    right = [tuple(normalize(v) for v in r) for r in duck_rows]
+    if _tolerant_equal(left, right):
         return ""
     only_a, only_b = a - b, b - a
     return (
