@@ -31,7 +31,7 @@ HOTEL = st.tuples(
 def test_hotel_messages_decode_to_the_encoded_rows(spark, hotels):
     df = spark.createDataFrame(hotels, HOTELS)
     messages = df.select(
-        hotel_csv_record(df).cast("binary").alias("value"),
+        hotel_csv_record().cast("binary").alias("value"),
     ).selectExpr("value", "0 AS partition", "monotonically_increasing_id() AS offset")
     decoded = sorted((tuple(r)[2:] for r in decode_hotels(messages).collect()), key=repr)
     # A text field holding only a header-like first field is not generated: ids are numbers.
