@@ -57,10 +57,12 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None, h
 def export_csv(df: DataFrame, path: str, files: int = 1, header: bool = True, mode: str = "errorifexists") -> None:
     """Write CSV with a header into exactly ``files`` files.
 
-    ``files=1`` gives the single file a downstream tool expects; that last step
-    runs in one task, so large exports should raise ``files``.
+    The input is read and decoded in parallel and then shuffled into ``files``
+    partitions (``coalesce`` would pull the whole read into those few tasks).
+    ``files=1`` gives the single file a downstream tool expects; only that last
+    write runs in one task, so large exports should raise ``files``.
     """
-    out = df.coalesce(files) if files == 1 else df.repartition(files)
+    out = df.repartition(files)
     out.write.options(**CSV_ROUND_TRIP).option("header", header).mode(mode).csv(path)
 
 
