@@ -27,8 +27,8 @@ def whole_degrees(c) -> Column:
     return F.bround(_col(c), 0)
 
 
-def _cell_index(value: Column, low: float, span: float, bits: int) -> Column:
-    """Index of the cell holding ``value`` when [low, low+span] is cut into 2**bits.
+def _cell_index_sql(value: str, low: float, span: float, bits: int) -> str:
+    """SQL text of the index of the cell holding ``value`` when [low, low+span] is cut into 2**bits.
 
     A value on a cell edge belongs to the upper cell and values outside the range
     are clamped to the first or last cell.  The floating estimate is corrected by
@@ -36,21 +36,15 @@ def _cell_index(value: Column, low: float, span: float, bits: int) -> Column:
     they are exact doubles).
     """
     cells = 1 << bits
-    width = span / cells
-    estimate = F.floor((value - F.lit(low)) / F.lit(width)).cast("long")
-    clamped = F.least(F.greatest(estimate, F.lit(0)), F.lit(cells - 1))
-    lower_edge = F.lit(low) + clamped * F.lit(width)
-    upper_edge = F.lit(low) + (clamped + 1) * F.lit(width)
-    corrected = (
-        F.when((value < lower_edge) & (clamped > 0), clamped - 1)
-        .when((value >= upper_edge) & (clamped < cells - 1), clamped + 1)
-        .otherwise(clamped)
-    )
+    width = repr(span / cells)
+    est = f"least(greatest(CAST(floor(({value} - ({low!r})) / {width}) AS BIGINT), 0), {cells - 1})"
     return (
-        F.when(value.isNull(), F.lit(None).cast("long"))
-        .when(value >= F.lit(low + span), F.lit(cells - 1))
-        .when(value < F.lit(low), F.lit(0))
-        .otherwise(corrected)
+        f"CASE WHEN {value} IS NULL THEN NULL "
+        f"WHEN {value} >= {low + span!r} THEN {cells - 1} "
+        f"WHEN {value} < {low!r} THEN 0 "
+        f"WHEN {value} < ({low!r}) + {est} * {width} AND {est} > 0 THEN {est} - 1 "
+        f"WHEN {value} >= ({low!r}) + ({est} + 1) * {width} AND {est} < {cells - 1} THEN {est} + 1 "
+        f"ELSE {est} END"
     )
 
 
@@ -65,21 +59,26 @@ def with_geohash(df: DataFrame, lat, lng, precision: int = 4, out: str = "geohas
     lng_bits = (total + 1) // 2
     lat_bits = total // 2
     lng_tmp, lat_tmp = f"__{out}_lng_cell", f"__{out}_lat_cell"
-    staged = df.withColumn(lng_tmp, _cell_index(_col(lng).cast("double"), -180.0, 360.0, lng_bits)).withColumn(
-        lat_tmp, _cell_index(_col(lat).cast("double"), -90.0, 180.0, lat_bits)
+    staged = df.withColumn(lng_tmp, _col(lng).cast("double")).withColumn(lat_tmp, _col(lat).cast("double"))
+    staged = staged.withColumns(
+        {
+            lng_tmp: F.expr(_cell_index_sql(f"`{lng_tmp}`", -180.0, 360.0, lng_bits)),
+            lat_tmp: F.expr(_cell_index_sql(f"`{lat_tmp}`", -90.0, 180.0, lat_bits)),
+        }
     )
-    code = None
+    terms = []
     for position in range(total):
         # Even positions (from the most significant end) carry longitude bits.
         source, width = (lng_tmp, lng_bits) if position % 2 == 0 else (lat_tmp, lat_bits)
         k = position // 2
-        bit = F.shiftright(F.col(source), width - 1 - k).bitwiseAND(F.lit(1))
-        term = F.shiftleft(bit, total - 1 - position)
-        code = term if code is None else code + term
-    digits = F.lpad(F.lower(F.conv(code.cast("string"), 10, 32)), precision, "0")
-    hashed = F.translate(digits, _CONV_DIGITS, GEOHASH_ALPHABET)
-    present = _col(lat).isNotNull() & _col(lng).isNotNull()
-    return staged.withColumn(out, F.when(present, hashed)).drop(lng_tmp, lat_tmp)
+        terms.append(f"shiftleft(shiftright(`{source}`, {width - 1 - k}) & 1, {total - 1 - position})")
+    code = " + ".join(terms)
+    hashed = (
+        f"CASE WHEN `{lng_tmp}` IS NOT NULL AND `{lat_tmp}` IS NOT NULL THEN "
+        f"translate(lpad(lower(conv(CAST({code} AS STRING), 10, 32)), {precision}, '0'), "
+        f"'{_CONV_DIGITS}', '{GEOHASH_ALPHABET}') END"
+    )
+    return staged.withColumn(out, F.expr(hashed)).drop(lng_tmp, lat_tmp)
 
 
 # Digits ``conv`` produces for base 32 (lower-cased), mapped onto the geohash alphabet.
