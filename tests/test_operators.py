@@ -166,3 +166,16 @@ def test_join_hotels_on_either_key(spark):
     by_booking = sorted((r.id, r.name) for r in join_hotels(df, hotels, key="id").collect())
     assert by_hotel == [(7, "H10"), (8, "H7")]
     assert by_booking == [(7, "H7")]
+
+
+def test_dimension_join_broadcasts_and_scans_prune_columns(spark, data_dir):
+    import os
+
+    from tripgrid.plans import bookings as jobs
+
+    lake = os.path.join(data_dir, "sf0.001")
+    joined = jobs.join_bookings_hotels(spark, lake)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in joined and "hashpartitioning(hotel_id" not in joined
+    by_city = jobs.bookings_by_city(spark, lake)._jdf.queryExecution().executedPlan().toString()
+    booking_scan = [line for line in by_city.split("\n") if "bookings.parquet" in line][0]
+    assert "ReadSchema: struct<hotel_id:bigint>" in booking_scan
