@@ -25,10 +25,14 @@ _PROVEN: dict[tuple, bool] = {}
 
 
 def _proof_key(base: DataFrame, max_rows: int) -> tuple | None:
+    """Key of a file-backed frame; frames not read from files are probed every time."""
     try:
-        return (base.semanticHash(), tuple(sorted(base.inputFiles())), max_rows)
+        files = tuple(sorted(base.inputFiles()))
     except Exception:
         return None
+    if not files:
+        return None
+    return (base.semanticHash(), files, max_rows)
 
 
 def fits_broadcast(base: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
