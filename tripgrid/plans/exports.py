@@ -20,9 +20,6 @@ from tripgrid.sources import files
 from tripgrid.sources.lake import read_table
 from tripgrid.tables import catalog
 
-# Tasks (and so files) per day folder of the date-partitioned weather table.
-DAY_SPREAD = 4
-
 STAY_PROFILE = T.StructType(
     [T.StructField("site_name", T.IntegerType())]
     + [T.StructField(t, T.LongType()) for t in STAY_TYPES]
@@ -88,14 +85,9 @@ def register_weather_table(
     """
     out = out or scratch_path(spark, "weather-by-day")
     weather = read_table(spark, root, "weather").select(*WEATHER.fieldNames())
-    # Each day's rows go to at most DAY_SPREAD tasks (salted by grid point), so a
-    # day folder gets a few files and an unusually large day is still split.
-    salt = F.pmod(F.xxhash64("lng", "lat"), F.lit(DAY_SPREAD))
-    (
-        weather.repartition("year", "month", "day", salt)
-        .write.partitionBy("year", "month", "day")
-        .parquet(out)
-    )
+    # Rebalance by date: adaptive execution packs small days together (one file
+    # per day folder) and splits an unusually large day over several tasks.
+    weather.hint("rebalance", "year", "month", "day").write.partitionBy("year", "month", "day").parquet(out)
     catalog.register_parquet(spark, table, WEATHER, out, partition_by=["year", "month", "day"])
     catalog.recover_partitions(spark, table)
     return catalog.typed_view(spark, table, view or f"{table}_typed", {"wthr_date": "date"})
