@@ -56,3 +56,37 @@ def test_stay_types_partition_typed_bookings(spark, stays):
     assert counted + untyped == len(stays)
     classified = bops.classify_stays(df).collect()
     assert len(classified) == len(stays)
+
+
+FEED_LINE = st.tuples(
+    st.sampled_from(["a", "b", "c", "d"]),
+    st.one_of(st.none(), st.sampled_from(["x", "y", " y", "Y"])),
+    st.integers(1, 3),
+    st.integers(1, 6),
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(FEED_LINE, min_size=1, max_size=25))
+def test_upsert_is_idempotent_and_newest_line_wins(spark, lines):
+    import tempfile
+    import uuid
+
+    from pyspark.sql import types as T
+
+    from tripgrid.tables.keyed import KeyedTable, create_namespace
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.StringType())])
+    create_namespace(spark, "props")
+    table = KeyedTable.create(spark, f"props.t_{uuid.uuid4().hex[:8]}", schema, ["k"], tempfile.mkdtemp())
+    feed = spark.createDataFrame(lines, "k string, v string, load_id int, line_no int")
+    table.upsert(feed, ["load_id", "line_no"])
+    first = sorted(map(tuple, table.read().collect()), key=repr)
+    table.upsert(feed, ["load_id", "line_no"])
+    assert sorted(map(tuple, table.read().collect()), key=repr) == first
+    best = {}
+    for k, v, load, line in lines:
+        rank = (load, line, v is not None, v or "")
+        if k not in best or rank > best[k][0]:
+            best[k] = (rank, v)
+    assert first == sorted(((k, v) for k, (_, v) in best.items()), key=repr)
