@@ -60,7 +60,8 @@ def validate_hotel_coordinates(
     record of id, latitude, longitude, address and geohash.  The returned frame
     reports every hotel's status, so invalid and not-found hotels can be reviewed.
     """
-    hotels = scan_csv(spark, hotels_csv, schema=HOTELS, header=True)
+    # Hotel text may hold quoted line breaks; the hotels file is a dimension.
+    hotels = scan_csv(spark, hotels_csv, schema=HOTELS, header=True, multiline=True)
     verified = geo.verify_coordinates(geo.geocode_hotels(hotels, gazetteer)).select(
         "id", "status", "latitude", "longitude", "address", "geohash"
     )

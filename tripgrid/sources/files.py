@@ -37,16 +37,20 @@ def write_avro(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.format(AVRO).mode(mode).save(path)
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None, header: bool = True) -> DataFrame:
+def scan_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, header: bool = True, multiline: bool = False
+) -> DataFrame:
     """CSV with a header.  Types come from ``schema`` or are inferred.
 
-    A missing path is an error, raised as ``FileNotFoundError`` before any job runs.
+    ``multiline`` allows quoted fields with line breaks; it makes each file one
+    task, so it is meant for dimension files, not large fact exports.  A missing
+    path is an error, raised as ``FileNotFoundError`` before any job runs.
     """
     if "*" not in path and not path.startswith(("hdfs:", "s3a:", "s3:", "gs:", "abfs:")) and not os.path.exists(
         path.removeprefix("file:")
     ):
         raise FileNotFoundError(path)
-    reader = spark.read.options(**CSV_READ).option("header", header).option("multiLine", "true")
+    reader = spark.read.options(**CSV_READ).option("header", header).option("multiLine", str(multiline).lower())
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -76,9 +80,12 @@ def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "error
     df.write.options(**CSV_ROUND_TRIP).option("header", header).mode(mode).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool = False) -> DataFrame:
-    """Read CSV written by these writers back with a known schema."""
-    return spark.read.options(**CSV_READ).option("header", header).option("multiLine", "true").schema(schema).csv(path)
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, header: bool = False, multiline: bool = False
+) -> DataFrame:
+    """Read CSV written by these writers back with a known schema (see ``scan_csv`` for ``multiline``)."""
+    reader = spark.read.options(**CSV_READ).option("header", header).option("multiLine", str(multiline).lower())
+    return reader.schema(schema).csv(path)
 
 
 def export_tsv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
