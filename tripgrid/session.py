@@ -12,18 +12,24 @@ from pyspark.sql import SparkSession
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tripgrid") -> SparkSession:
+def build_session(
+    master: str | None = "local[*]", shuffle_partitions: int | None = 8, app: str = "tripgrid"
+) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
+    ``master`` and ``shuffle_partitions`` of ``None`` keep what the launcher
+    (``spark-submit``) configured; the defaults suit a single machine.
+
     Adaptive execution re-plans joins from runtime sizes, coalesces small shuffle
     partitions and splits skewed ones (one hotel carries a tenth of all bookings).
     """
+    builder = SparkSession.builder.master(master) if master else SparkSession.builder
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = (
-        SparkSession.builder.master(master)
-        .appName(app)
+        builder.appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
