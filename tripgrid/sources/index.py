@@ -21,6 +21,8 @@ ES_FORMAT = "org.elasticsearch.spark.sql"
 
 @dataclass(frozen=True)
 class SearchIndex:
+    """A search index ``name`` on Elasticsearch ``nodes``, or kept as bulk files under ``path``."""
+
     name: str
     nodes: str | None = None
     path: str | None = None
