@@ -152,16 +152,16 @@ def patch_video_encoding(spark: SparkSession, root: str, location: str | None =
     return table.read()
 
 
-def _first_feed_line(feed: DataFrame):
-    """The feed line with the smallest line number (a bounded top-1)."""
-    return feed.orderBy(F.col("line_no").asc()).limit(1).first()
+def _first_feed_line(feed: DataFrame, *tie_break: str):
+    """The feed line with the smallest line number (a bounded top-1), ties by ``tie_break``."""
+    return first_rows(feed, 1, [F.col("line_no").asc(), *[F.col(c).asc() for c in tie_break]]).first()
 
 
 def lookup_video_by_id(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """The video whose id is on the feed's first line, read by key."""
     feed = read_table(spark, root, "video_uploads")
     table = load_videos_table(spark, feed, location)
-    first = _first_feed_line(feed)
+    first = _first_feed_line(feed, "video_id")
     return lookup_by_key(table.read(), video_id=first["video_id"])
 
 
@@ -169,7 +169,7 @@ def lookup_title_year(spark: SparkSession, root: str, location: str | None = Non
     """The (title, added_year) row of the feed's first line, projected to the key."""
     feed = read_table(spark, root, "video_uploads")
     table = load_videos_by_title_year(spark, root, location)
-    first = _first_feed_line(feed)
+    first = _first_feed_line(feed, "title", "added_year")
     return lookup_by_key(table, title=first["title"], added_year=first["added_year"]).select("title", "added_year")
 
 
@@ -259,12 +259,12 @@ FROM v FULL OUTER JOIN p ON v.video_id = p.video_id
 
 LOOKUP_VIDEO_BY_ID_SQL = f"""
 SELECT * FROM ({LOAD_VIDEOS_SQL})
-WHERE video_id = (SELECT video_id FROM video_uploads ORDER BY line_no LIMIT 1)
+WHERE video_id = (SELECT video_id FROM video_uploads ORDER BY line_no, video_id LIMIT 1)
 """
 
 LOOKUP_TITLE_YEAR_SQL = f"""
 SELECT title, added_year FROM ({LOAD_VIDEOS_BY_TITLE_YEAR_SQL})
-WHERE (title, added_year) = (SELECT (title, added_year) FROM video_uploads ORDER BY line_no LIMIT 1)
+WHERE (title, added_year) = (SELECT (title, added_year) FROM video_uploads ORDER BY line_no, title, added_year LIMIT 1)
 """
 
 COUNT_TAG_YEAR_SLICES_SQL = f"""
