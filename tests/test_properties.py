@@ -12,8 +12,12 @@ from tripgrid.operators import reports
 from tripgrid.schemas import BOOKINGS, HOTELS, STAY_TYPES
 from tripgrid.sources.topics import decode_hotels, hotel_csv_record
 
+# Line breaks are excluded because one message holds one line; NUL because Spark's
+# CSV parser uses it as its "no character" marker and drops it from text.
 TEXT = st.text(
-    alphabet=st.characters(codec="utf-8", exclude_characters="\r\n", exclude_categories=["Cs"]), min_size=1, max_size=12
+    alphabet=st.characters(codec="utf-8", exclude_characters="\r\n\x00", exclude_categories=["Cs"]),
+    min_size=1,
+    max_size=12,
 )
 HOTEL = st.tuples(
     st.integers(-(2**62), 2**62),
