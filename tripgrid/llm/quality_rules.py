@@ -14,7 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripgrid.session import checkpoint_root, scratch_path
+from tripgrid.llm.storage import stored
+from tripgrid.session import checkpoint_root
 
 BLANKS = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"#*$%&|<>"
@@ -186,9 +187,7 @@ def score_quality(docs: DataFrame, text: str = "text", keep_text: bool = True, k
     measured = with_text_measures(docs.drop(*added), text)
     if not keep_text:
         measured = measured.drop(text)
-    stored = scratch_path(docs.sparkSession, "text-measures")
-    measured.write.parquet(stored)
-    measured = docs.sparkSession.read.schema(measured.schema).parquet(stored)
+    measured = stored(measured, "text-measures")
     weights = fit_vote_weights(measured.select(rule_votes().alias("votes")))
     n_words, repeated = F.col("measures.n_words"), F.col("measures.n_repeat_words")
     return (
