@@ -126,8 +126,7 @@ def test_read_topic_is_bounded_to_one_topic(spark, data_dir):
 
 def test_register_weather_table_reads_only_month_partitions(spark, data_dir):
     lake = os.path.join(data_dir, "sf0.001")
-    exports.register_weather_table(spark, lake, table="w_month_test", view="w_month_test_typed")
-    month = exports.weather_in_month(spark, "w_month_test_typed", 2017, 8)
+    month = exports.weather_in_month(exports.register_weather_table(spark, lake), 2017, 8)
     plan = month._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "isnotnull(year" in plan
     assert month.filter("year != 2017 OR month != 8").count() == 0

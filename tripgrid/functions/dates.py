@@ -35,13 +35,14 @@ def strip_ws_sql(sql: str) -> str:
 def parse_day_sql(sql: str, trim: bool = True) -> str:
     """SQL text of ``parse_day`` applied to the SQL expression ``sql``.
 
-    The shape test (ten characters, dashes in place) rules out the other forms a
-    cast accepts, such as ``2017-2-3``; the cast then rejects non-digits and
-    impossible days.  Both are cheap compared with a regular expression.
+    The shape test (ten characters, dashes in place, a digit at the end) rules out
+    the other forms a cast accepts, such as ``2017-2-3`` or ``2017-02-3T``; the cast
+    then rejects other non-digits and impossible days.  Both are cheap compared with a regular expression.
     """
     t = strip_ws_sql(sql) if trim else sql
     return (
         f"CASE WHEN length({t}) = 10 AND substr({t}, 5, 1) = '-' AND substr({t}, 8, 1) = '-' "
+        f"AND substr({t}, 10, 1) BETWEEN '0' AND '9' "
         f"THEN try_cast({t} AS DATE) END"
     )
 
@@ -63,7 +64,8 @@ def parse_day(c, trim: bool = True) -> Column:
     if isinstance(c, str):
         return F.expr(parse_day_sql(ident(c), trim))
     text = strip_ws(c) if trim else c
-    shaped = (F.length(text) == 10) & (F.substring(text, 5, 1) == F.lit("-")) & (F.substring(text, 8, 1) == F.lit("-"))
+    at = lambda place: F.substring(text, place, 1)
+    shaped = (F.length(text) == 10) & (at(5) == "-") & (at(8) == "-") & at(10).between("0", "9")
     return F.when(shaped, text.try_cast("date"))
 
 

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from tripgrid.functions.dates import nights_between, parse_day
 from tripgrid.functions.stays import stay_type
-from tripgrid.operators.sizing import broadcast_when, fits_broadcast
-from tripgrid.session import checkpoint_root
 from tripgrid.schemas import BOOKING_COLUMNS
 
 
@@ -77,18 +75,14 @@ def repeated_booking_ids(bookings: DataFrame) -> DataFrame:
     """Booking ids on two or more rows, with their row count and distinct versions.
 
     Rows per id are counted first over the id column alone (a map-side combined
-    aggregate) and the repeated ids are checkpointed to the shared checkpoint
-    folder, so the size proof and the join read them without recounting.  Only
-    the rows of repeated ids, a small share of the table, are then compared in
-    full: they are picked with a semi join (broadcast when the repeated ids are
-    proven few) and counted per distinct row, then per id.
+    aggregate), and both uses of the counts share that shuffle.  Only the rows of
+    repeated ids, a small share of the table, are then compared in full: they are
+    picked with a semi join and counted per distinct row, then per id.
     Both aggregations combine map-side before their shuffle, so many copies of
     one row, or many versions of one id, never pile up in a single task.
     """
-    checkpoint_root(bookings.sparkSession)
-    counts = bookings.groupBy("id").agg(F.count(F.lit(1)).alias("cnt")).filter(F.col("cnt") >= 2).checkpoint()
-    repeated_ids = broadcast_when(counts.select("id"), fits_broadcast(counts))
-    repeated_rows = bookings.select(*BOOKING_COLUMNS).join(repeated_ids, on="id", how="left_semi")
+    counts = bookings.groupBy("id").agg(F.count(F.lit(1)).alias("cnt")).filter(F.col("cnt") >= 2)
+    repeated_rows = bookings.select(*BOOKING_COLUMNS).join(counts.select("id"), on="id", how="left_semi")
     versions = (
         repeated_rows.groupBy(*BOOKING_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))

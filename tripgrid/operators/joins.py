@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.functions.geo import grid_cell
-from tripgrid.operators.sizing import broadcast_when, fits_broadcast
 from tripgrid.schemas import BOOKING_COLUMNS
 
 HOTEL_ATTRIBUTES = ["name", "country", "city", "address", "latitude", "longitude"]
@@ -15,11 +14,11 @@ HOTEL_ATTRIBUTES = ["name", "country", "city", "address", "latitude", "longitude
 def join_hotels(bookings: DataFrame, hotels: DataFrame, key: str = "hotel_id") -> DataFrame:
     """Inner equi-join of ``bookings[key]`` to the hotel id; the key appears once.
 
-    Hotels are a dimension: broadcast when provably small, otherwise a shuffle
-    join whose skewed partitions (one hotel holds a tenth of the bookings) are
-    split by adaptive execution.
+    Spark broadcasts hotels that are small in bytes; otherwise it shuffles, and
+    adaptive execution splits the skewed partitions (one hotel holds a tenth of
+    the bookings).
     """
-    dim = broadcast_when(hotels.select(F.col("id").alias(key), *HOTEL_ATTRIBUTES), fits_broadcast(hotels))
+    dim = hotels.select(F.col("id").alias(key), *HOTEL_ATTRIBUTES)
     joined = bookings.join(dim, on=key, how="inner")
     booking_cols = [c for c in BOOKING_COLUMNS if c in bookings.columns]
     return joined.select(*booking_cols, *HOTEL_ATTRIBUTES)
@@ -27,8 +26,7 @@ def join_hotels(bookings: DataFrame, hotels: DataFrame, key: str = "hotel_id") -
 
 def hotels_with_bookings_key(bookings: DataFrame, hotels: DataFrame) -> DataFrame:
     """Bookings whose hotel exists in the hotel table (a semi join, no columns added)."""
-    dim = broadcast_when(hotels.select(F.col("id").alias("hotel_id")), fits_broadcast(hotels))
-    return bookings.join(dim, on="hotel_id", how="left_semi")
+    return bookings.join(hotels.select(F.col("id").alias("hotel_id")), on="hotel_id", how="left_semi")
 
 
 def hotel_cells(hotels: DataFrame, digits: int = 1) -> DataFrame:
@@ -55,7 +53,7 @@ def join_weather_grid(hotels: DataFrame, weather: DataFrame, digits: int = 1) ->
     The hotel's rounded coordinates replace its stored ones.  Points just across a
     cell edge do not match.  Hotel cells are the small side.
     """
-    cells = broadcast_when(hotel_cells(hotels, digits), fits_broadcast(hotels))
+    cells = hotel_cells(hotels, digits)
     readings = weather_cells(weather, digits)
     joined = readings.join(cells, on=["cell_lat", "cell_lng"], how="inner")
     return joined.select(

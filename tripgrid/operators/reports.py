@@ -97,3 +97,25 @@ def top_hotels(bookings: DataFrame, k: int = 10) -> DataFrame:
         F.col("month").asc_nulls_last(),
     ]
     return top_k(counts, order, k, ["hotel_id", "max_visited"])
+
+
+def hotel_month_occupancy(bookings: DataFrame, longest: int = 30) -> DataFrame:
+    """``(hotel_id, year, month, booked_nights, idle_days)`` from stays of 1 to ``longest`` nights.
+
+    A stay covers its check-in day and each day before its check-out day.  Nights are summed
+    per hotel and day before the months are, so a busy hotel costs one row per day and task.
+    """
+    last_night = F.date_sub("co", 1)
+    nights = (
+        bookings.select("hotel_id", parse_day("srch_ci").alias("ci"), parse_day("srch_co").alias("co"))
+        .where(F.col("hotel_id").isNotNull() & F.datediff("co", "ci").between(1, longest))
+        .select("hotel_id", F.explode(F.sequence("ci", last_night)).alias("day"))
+        .groupBy("hotel_id", "day").agg(F.count("*").alias("nights"))
+    )
+    months = nights.groupBy("hotel_id", F.trunc("day", "month").alias("month_start")).agg(
+        F.sum("nights").alias("booked_nights"), F.count("*").alias("days")
+    )
+    return months.select(
+        "hotel_id", F.year("month_start").alias("year"), F.month("month_start").alias("month"), "booked_nights",
+        (F.dayofmonth(F.last_day("month_start")) - F.col("days")).cast("int").alias("idle_days"),
+    )

@@ -88,6 +88,16 @@ def top_hotels(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_hotels(read_table(spark, root, "bookings"))
 
 
+def join_bookings_by_booking_id(spark: SparkSession, root: str) -> DataFrame:
+    """Bookings with the hotel record that was sent for them, matched by booking id."""
+    return join_hotels(read_table(spark, root, "bookings"), read_table(spark, root, "booking_hotels"), key="id")
+
+
+def hotel_month_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    """Nights booked and days idle per hotel and month."""
+    return reports.hotel_month_occupancy(read_table(spark, root, "bookings"))
+
+
 # ---------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) stating what each job returns, over tables
 # registered as views under their own names.  Tests compare the jobs with them.
@@ -201,3 +211,16 @@ FROM ({HOTEL_MONTH_COUNTS_SQL})
 ORDER BY max_visited DESC, hotel_id ASC NULLS LAST, month ASC NULLS LAST
 LIMIT 10
 """
+
+JOIN_BOOKINGS_BY_BOOKING_ID_SQL = """
+SELECT b.*, h.name, h.country, h.city, h.address, h.latitude, h.longitude
+FROM bookings b JOIN booking_hotels h ON b.id = h.id
+"""
+
+HOTEL_MONTH_OCCUPANCY_SQL = f"""
+SELECT hotel_id, year(d)::INT AS year, month(d)::INT AS month, count(*) AS booked_nights,
+       (day(last_day(any_value(d))) - count(DISTINCT d))::INT AS idle_days
+FROM (SELECT hotel_id, unnest(generate_series(ci, co - 1, INTERVAL 1 DAY))::DATE AS d
+      FROM ({BOOKINGS_WITH_NIGHTS_SQL}) WHERE nights BETWEEN 1 AND 30 AND hotel_id IS NOT NULL)
+GROUP BY hotel_id, year(d), month(d)
+"""

@@ -54,7 +54,7 @@ def export_valid_bookings_by_year(spark: SparkSession, bookings_avro: str, out:
     )
     files.write_csv_partitioned(valid, out, by=["year"])
     written = T.StructType(BOOKINGS_CORE.fields + [T.StructField("nights", T.IntegerType()), T.StructField("year", T.IntegerType())])
-    return files.read_csv(spark, out, written)
+    return files.read_csv(spark, out, written, multiline=True)
 
 
 def export_bookings_csv(spark: SparkSession, bookings_avro: str, out: str | None = None) -> DataFrame:
@@ -62,13 +62,17 @@ def export_bookings_csv(spark: SparkSession, bookings_avro: str, out: str | None
     out = out or scratch_path(spark, "bookings-csv")
     bookings = files.scan_avro(spark, bookings_avro).select(*BOOKINGS.fieldNames())
     files.export_csv(bookings, out, files=1)
-    return files.read_csv(spark, out, BOOKINGS, header=True)
+    return files.read_csv(spark, out, BOOKINGS, header=True, multiline=True)
 
 
 def register_bookings_avro_table(
-    spark: SparkSession, root: str, out: str | None = None, table: str = "bookings_avro"
+    spark: SparkSession, root: str, out: str | None = None, table: str | None = None
 ) -> DataFrame:
-    """Store all bookings as Avro files and declare a 15-column external table over them."""
+    """Store all bookings as Avro files and declare a 15-column external table over them.
+
+    Without a ``table`` name the table gets a new one.
+    """
+    table = table or catalog.new_name("bookings_avro")
     out = out or scratch_path(spark, "bookings-avro")
     files.write_avro(read_table(spark, root, "bookings"), out)
     catalog.register_avro(spark, table, BOOKINGS_CORE, out)
@@ -76,13 +80,15 @@ def register_bookings_avro_table(
 
 
 def register_weather_table(
-    spark: SparkSession, root: str, out: str | None = None, table: str = "weather_by_day", view: str | None = None
+    spark: SparkSession, root: str, out: str | None = None, table: str | None = None, view: str | None = None
 ) -> DataFrame:
     """Lay weather out as Parquet partitioned by year, month and day and expose it typed.
 
     Declares the external partitioned table, registers the partition folders, and
     exposes ``wthr_date`` as a DATE through a view (``<table>_typed`` by default).
+    Without a ``table`` name the table gets a new one.
     """
+    table = table or catalog.new_name("weather_by_day")
     out = out or scratch_path(spark, "weather-by-day")
     weather = read_table(spark, root, "weather").select(*WEATHER.fieldNames())
     # Rebalance by date: adaptive execution packs small days together (one file
@@ -93,9 +99,9 @@ def register_weather_table(
     return catalog.typed_view(spark, table, view or f"{table}_typed", {"wthr_date": "date"})
 
 
-def weather_in_month(spark: SparkSession, table: str, year: int, month: int) -> DataFrame:
+def weather_in_month(weather: DataFrame, year: int, month: int) -> DataFrame:
     """One month of the date-partitioned weather table; only its partitions are read."""
-    return spark.table(table).filter((F.col("year") == year) & (F.col("month") == month))
+    return weather.filter((F.col("year") == year) & (F.col("month") == month))
 
 
 # ---------------------------------------------------------------------------------

@@ -95,7 +95,7 @@ VIDEO_ENCODING = T.StructType(
     ]
 )
 
-# Stay-type labels, in the order used to break ties between equal counts.
+# Stay-type labels, in the order of the report's columns.
 STAY_TYPES = [
     "erroneous_stay_cnt",
     "short_stay_cnt",

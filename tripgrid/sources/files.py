@@ -6,8 +6,7 @@ an empty field and an empty string as ``""``, so CSV round trips keep the two ap
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -21,6 +20,9 @@ CSV_ROUND_TRIP = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Text with line breaks makes a file readable only from its start, so files stay small.
+ROWS_PER_FILE = 1_000_000
+
 # Reading: an unquoted empty field is NULL and a quoted one (``""``) the empty
 # string.  The parser returns NULL for the former by itself; the null marker is
 # set to a character that never occurs so the latter is not turned into NULL.
@@ -43,19 +45,20 @@ def scan_csv(
     """CSV with a header.  Types come from ``schema`` or are inferred.
 
     ``multiline`` allows quoted fields with line breaks; it makes each file one
-    task, so it is meant for dimension files, not large fact exports.  A missing
-    path is an error, raised as ``FileNotFoundError`` before any job runs.
+    task, so the writers here bound the rows of a file.  A missing path is an
+    error, raised as ``FileNotFoundError``.
     """
-    if "*" not in path and not path.startswith(("hdfs:", "s3a:", "s3:", "gs:", "abfs:")) and not os.path.exists(
-        path.removeprefix("file:")
-    ):
-        raise FileNotFoundError(path)
     reader = spark.read.options(**CSV_READ).option("header", header).option("multiLine", str(multiline).lower())
     if schema is not None:
         reader = reader.schema(schema)
     else:
         reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+    try:
+        return reader.csv(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(path) from error
+        raise
 
 
 def export_csv(df: DataFrame, path: str, files: int = 1, header: bool = True, mode: str = "errorifexists") -> None:
@@ -72,12 +75,14 @@ def export_csv(df: DataFrame, path: str, files: int = 1, header: bool = True, mo
 
 def write_csv_partitioned(df: DataFrame, path: str, by: list[str], header: bool = False) -> None:
     """Headerless CSV, one folder per value of ``by``; fails if ``path`` exists."""
-    df.write.options(**CSV_ROUND_TRIP).option("header", header).partitionBy(*by).mode("errorifexists").csv(path)
+    writer = df.write.options(**CSV_ROUND_TRIP).option("header", header).option("maxRecordsPerFile", ROWS_PER_FILE)
+    writer.partitionBy(*by).mode("errorifexists").csv(path)
 
 
 def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "errorifexists") -> None:
     """Headerless, unpartitioned CSV."""
-    df.write.options(**CSV_ROUND_TRIP).option("header", header).mode(mode).csv(path)
+    writer = df.write.options(**CSV_ROUND_TRIP).option("header", header).option("maxRecordsPerFile", ROWS_PER_FILE)
+    writer.mode(mode).csv(path)
 
 
 def read_csv(
@@ -101,11 +106,6 @@ def export_tsv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     )
 
 
-def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Parquet, discovering ``key=value`` partition folders."""
-    return spark.read.parquet(path)
-
-
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
     """One row per line, in column ``value``."""
     return spark.read.text(path)

@@ -17,8 +17,11 @@ from tripgrid.streaming.runner import start
 
 
 def booking_csv_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """New CSV files in ``folder`` (with a header) as an unbounded 20-column booking table."""
-    reader = spark.readStream.schema(BOOKINGS).options(**CSV_READ).option("header", "true")
+    """New CSV files in ``folder`` (with a header) as an unbounded 20-column booking table.
+
+    Quoted text may hold line breaks.
+    """
+    reader = spark.readStream.schema(BOOKINGS).options(**CSV_READ).option("header", "true").option("multiLine", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.csv(folder)

@@ -53,7 +53,8 @@ class KeyedTable:
         """Create an empty table keyed by ``key``.
 
         ``partition_key`` names the columns whose rows are stored together and
-        ``clustering`` the order inside them (``"col DESC"`` allowed).
+        ``clustering`` the order inside them (``"col DESC"`` allowed).  Without them
+        rows are stored in key order.
         """
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         # The first version folder does not exist yet; the table reads as empty.
@@ -95,7 +96,7 @@ class KeyedTable:
             parts = item.split()
             expr = F.expr(parts[0])
             order.append(expr.desc() if len(parts) > 1 and parts[1].upper() == "DESC" else expr.asc())
-        return order
+        return order or [F.col(c).asc() for c in self.key]
 
     def _replace(self, rows: DataFrame) -> None:
         """Write ``rows`` as the next version and point the table at it."""
@@ -105,11 +106,9 @@ class KeyedTable:
         # an attempt that failed half-way, and readers keep the previous version.
         target = f"{props[ROOT_PROP]}/v{version}-{uuid.uuid4().hex[:8]}"
         order = self._order()
-        stored = rows.select(*self.read().columns)
-        if order:
-            # Range partitioning keeps each partition key's rows in contiguous,
-            # sorted files and splits a hot partition key over several files.
-            stored = stored.repartitionByRange(*order).sortWithinPartitions(*order)
+        # Range partitioning keeps neighbouring keys in contiguous, sorted files, so a
+        # lookup skips the others, and splits a hot partition key over several files.
+        stored = rows.select(*self.read().columns).repartitionByRange(*order).sortWithinPartitions(*order)
         stored.write.mode("errorifexists").parquet(target)
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{_quote_path(target)}'")
         self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{VERSION_PROP}'='{version}')")
@@ -173,7 +172,7 @@ class KeyedTable:
         key = self.key
         current = self.read()
         patched = patch.select(*key, *[F.col(c).alias(f"_new_{c}") for c in columns]).withColumn("_hit", F.lit(True))
-        joined = current.withColumn("_has", F.lit(True)).join(patched, on=key, how="full_outer")
+        joined = current.join(patched, on=key, how="full_outer")
         out = []
         for c in current.columns:
             if c in key:
@@ -204,13 +203,3 @@ def slice_predicate(tag: str | None = None, year: int | None = None, before: int
     if before is not None:
         cond = cond & (F.col("added_year") < F.lit(before))
     return cond
-
-
-def slice_by_key(table: DataFrame, tag: str | None = None, year: int | None = None, before: int | None = None) -> DataFrame:
-    """A tag's rows for one year or before a year; also a year alone."""
-    return table.filter(slice_predicate(tag, year, before))
-
-
-def count_rows(df: DataFrame) -> DataFrame:
-    """Row count of a table or slice as one row; 0 when empty."""
-    return df.agg(F.count(F.lit(1)).alias("cnt"))
