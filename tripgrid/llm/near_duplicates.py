@@ -5,8 +5,9 @@ cost nothing later.  Each remaining set is hashed once into bins that keep their
 hash; an empty bin borrows from a filled one that its own random order names (optimal
 densification).  Bands of bins form buckets.  A bucket proposes a star, every member paired
 with its smallest member, instead of all pairs.  Pairs are confirmed on the full sets, and
-confirmed pairs joined into components.  Members that are then still apart from the bulk of
-their bucket are compared with all of it, so a star misses no link that its bucket holds.
+confirmed pairs joined into components.  A star can miss links between its outer members.  So
+documents that are related, but still apart from the largest component of their relatives, are
+compared with every relative, in blocks.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ from tripgrid.session import checkpoint_root
 BANDS, ROWS = 64, 6
 BINS = BANDS * ROWS
 SIMILARITY_PERCENT = 80
+# Pairs of a star from this similarity on make their members relatives.
+RELATED_PERCENT = 50
+BLOCK_DOCS = 2000
 SEED = 5
 BLOCK_BYTES = 500_000
 
@@ -109,8 +113,8 @@ def _with_bands(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInPandas(describe, "id long, n long, set_a long, set_b long, bands array<long>")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose full shingle sets reach the similarity."""
+def _sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """(id, set) of the full shingle sets of the documents in ``ids``."""
 
     @F.pandas_udf("array<long>")
     def shingle_set(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -118,17 +122,58 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
         for texts in batches:
             yield pd.Series([shingler.shingles(text).view(np.int64) for text in texts])
 
-    pairs = pairs.distinct()
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stored(docs.join(involved, "id", "left_semi").select("id", shingle_set("text").alias("set")), "shingle-sets")
+    return docs.join(ids, "id", "left_semi").select("id", shingle_set("text").alias("set"))
+
+
+def _related(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) that are related by their full ``sets``, and whether they are ``linked``."""
     side = lambda name: sets.select(F.col("id").alias(name), F.col("set").alias(f"set_{name}"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - shared
-    return (
-        pairs.join(side("b"), "b").join(side("a"), "a")
-        .where(100 * shared >= SIMILARITY_PERCENT * union)
-        .select("a", "b")
-    )
+    percent = 100 * shared / (F.size("set_a") + F.size("set_b") - shared)
+    compared = pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", percent.alias("percent"))
+    return compared.where(F.col("percent") >= RELATED_PERCENT).select("a", "b", (F.col("percent") >= SIMILARITY_PERCENT).alias("linked"))
+
+
+def _missed_links(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between components of one family, from ``placed`` (id, family, component) and full ``sets``.
+
+    Everyone outside a family's largest component is held against the whole family.  Both
+    sides are dealt into blocks of bounded size, and only links leave a task.
+    """
+    parts = placed.groupBy("family", "component").agg(F.count("*").alias("n"))
+    families = parts.groupBy("family").agg(
+        F.max(F.struct("n", "component"))["component"].alias("largest"), F.sum("n").alias("size"),
+        (F.sum("n") - F.max("n")).alias("apart"),
+    ).where("apart > 0")
+    sets = placed.join(families, "family").join(sets, "id")
+    blocks = lambda size: F.ceil(F.col(size) / BLOCK_DOCS).cast("int")
+    deal = lambda size: F.pmod(F.hash("id"), blocks(size))
+    every = lambda size: F.explode(F.sequence(F.lit(0), blocks(size) - 1))
+    sets = stored(sets.withColumn("block", deal("size")).withColumn("ask", deal("apart")), "families")
+    asked = sets.where("component != largest").withColumn("block", every("size"))
+    there = sets.withColumn("ask", every("apart"))
+    columns = ["family", "block", "ask", "id", "set"]
+
+    def compare(asked: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(asked) and len(there):
+            ids, sizes = there["id"].to_numpy(), there["set"].map(len).to_numpy()
+            values, owners = np.concatenate(there["set"].to_list()), np.repeat(np.arange(len(ids)), sizes)
+            order = np.argsort(values)
+            values, owners = values[order], owners[order]
+            for key, own in zip(asked["id"], asked["set"]):
+                first, last = np.searchsorted(values, own), np.searchsorted(values, own, "right")
+                hits = last - first
+                places = np.repeat(first - (np.cumsum(hits) - hits), hits) + np.arange(hits.sum())
+                shared = np.bincount(owners[places], minlength=len(ids))
+                for other in ids[100 * shared >= SIMILARITY_PERCENT * (len(own) + sizes - shared)]:
+                    if other != key:
+                        found.append((min(key, other), max(key, other)))
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    keys = ["family", "block", "ask"]
+    links = asked.select(columns).groupBy(keys).cogroup(there.select(columns).groupBy(keys)).applyInPandas(compare, "a long, b long")
+    return links.distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -170,29 +215,21 @@ def near_duplicate_groups(docs: DataFrame, words: int = 2, key: str = "doc_id",
     first = sets.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
     members = first.select("id", "n", F.explode("bands").alias("bucket"))
     stars = members.groupBy("bucket").agg(F.min(F.struct("id", "n")).alias("hub"), F.count("*").alias("size")).where("size > 1")
-    members = stored(members.join(stars, "bucket"), "buckets")
+    members = members.join(stars, "bucket")
     # Sets whose sizes differ by more cannot be similar enough.
     close = lambda x, y: 100 * F.least(x, y) >= SIMILARITY_PERCENT * F.greatest(x, y)
     star_pairs = members.where((F.col("id") > F.col("hub.id")) & close(F.col("n"), F.col("hub.n")))
-    links = stored(_confirmed(star_pairs.select(F.col("hub.id").alias("a"), F.col("id").alias("b")), docs, words), "links")
+    pairs = stored(star_pairs.select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    full_sets = stored(_sets(docs, paired, words), "shingle-sets")
+    related = stored(_related(pairs, full_sets), "related")
+    links = related.where("linked").select("a", "b")
     components = connected_components(links)
-
-    # The rest: members of larger buckets outside the component that most of the bucket is in.
-    placed = members.where("size > 2").join(components, "id", "left").select(
-        "bucket", "id", "n", F.coalesce("component", "id").alias("component")
-    )
-    bulk = placed.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(
-        F.max(F.struct("n", "component"))["component"].alias("bulk"), F.count("*").alias("parts")
-    )
-    placed = placed.join(bulk.where("parts > 1"), "bucket")
-    apart = placed.where("component != bulk").select("bucket", *(F.col(c).alias(f"{c}_x") for c in ("id", "n", "component")))
-    rest = apart.join(placed, "bucket").where(
-        (F.col("component") != F.col("component_x")) & close(F.col("n"), F.col("n_x"))
-    )
-    rest = rest.select(F.least("id", "id_x").alias("a"), F.greatest("id", "id_x").alias("b"))
-    more = stored(_confirmed(rest, docs, words), "more-links")
-    if not more.isEmpty():
-        components = connected_components(links.union(more))
+    families = connected_components(related.select("a", "b")).withColumnRenamed("component", "family")
+    placed = families.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    missed = stored(_missed_links(placed, full_sets), "missed-links")
+    if not missed.isEmpty():
+        components = connected_components(links.union(missed))
 
     named = classes.join(components.withColumnRenamed("id", "first"), "first", "left").select(
         *identity, F.coalesce("component", "first").alias("component_id")
@@ -206,9 +243,11 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, text: str = "text") ->
     """``docs`` with one row, the first as stored, of every group of near duplicates.
 
     Rows are told apart by their place, so nulls, repeated keys and repeated rows are fine:
-    of equal rows one stays.  Texts without words are no duplicates and all stay.
+    of equal rows one stays.  ``docs`` must give its rows in the same order whenever it is
+    read, as files do; store other results first.  Texts without words are no duplicates and
+    all stay.
     """
-    rows = stored(docs.select(F.monotonically_increasing_id().alias("place"), F.struct("*").alias("row")), "placed-rows")
+    rows = docs.select(F.monotonically_increasing_id().alias("place"), F.struct("*").alias("row"))
     groups = near_duplicate_groups(rows.select("place", F.col("row")[text].alias("text")), words, "place")
     return rows.join(groups.where("place != component_id"), "place", "left_anti").select("row.*")
 

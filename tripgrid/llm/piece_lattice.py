@@ -3,16 +3,17 @@
 A word's lattice has an edge for every substring that is a piece.  Byte-pair models don't pick
 the path with the best sum of scores, so the fold goes by what their merges leave standing: a
 path is the encoding exactly if each piece survives the merges alone and so does each pair of
-neighbours.  Only one edge into each place of the word passes that test, so one pass from left
-to right settles the word.  Words are settled once per worker and looked up after that.
+neighbours.  Only one such path leads to any place of the word, so a walk from left to right
+settles it.  Words are settled once per worker and looked up after that.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +22,10 @@ from sentencepiece import SentencePieceProcessor
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
+NEVER = float("-inf")
 # No piece holds a space mark after another character, so nothing spans these units.
 UNIT = regex.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 LONGEST_REMEMBERED = 64
 
 
@@ -37,63 +39,77 @@ class PieceLattice:
         self.bytes = {int(processor.id_to_piece(i)[3:5], 16): i for i in ids if processor.is_byte(i)}
         self.raw = {i: piece.encode() for piece, i in self.ids.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
         self.longest = max(map(len, self.ids))
-        self.standing: dict[tuple[str, ...], bool] = {}
+        self.whole = {piece for piece in self.ids if self.merged(piece) == [piece]}
+        self.standing: dict[tuple[str, str], bool] = {}
         self.words: dict[str, list[int]] = {}
 
     def merged(self, text: str) -> list[str]:
         """The pieces that the model's merges make of a short text: best score first, then leftmost."""
-        parts = list(text)
-        while True:
-            pairs = [(self.scores.get(a + b), -i) for i, (a, b) in enumerate(zip(parts, parts[1:]))]
-            best = max((pair for pair in pairs if pair[0] is not None), default=None)
-            if best is None:
-                return parts
-            i = -best[1]
+        parts, score = list(text), self.scores.get
+        pairs = [score(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        while pairs and (best := max(pairs)) > NEVER:
+            i = pairs.index(best)
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
-
-    def stand(self, *pieces: str) -> bool:
-        """Whether these neighbouring pieces are what the merges leave of their text."""
-        known = self.standing.get(pieces)
+            del pairs[i]
+            if i:
+                pairs[i - 1] = score(parts[i - 1] + parts[i], NEVER)
+            if i < len(pairs):
+                pairs[i] = score(parts[i] + parts[i + 1], NEVER)
+        return parts
+
+    def stand(self, left: str, right: str) -> bool:
+        """Whether two neighbouring pieces are what the merges leave of their text."""
+        known = self.standing.get((left, right))
         if known is None:
             if len(self.standing) >= REMEMBERED:
                 self.standing.clear()
-            known = self.standing[pieces] = self.merged("".join(pieces)) == list(pieces)
+            known = self.standing[left, right] = self.merged(left + right) == [left, right]
         return known
 
     def word(self, text: str) -> list[int]:
-        found = self.words.get(text)
-        if found is None:
-            found = self.settle(text)
-            if len(text) <= LONGEST_REMEMBERED:
-                if len(self.words) >= REMEMBERED:
-                    self.words.clear()
-                self.words[text] = found
+        """A unit's pieces, remembered unless it is very long."""
+        found = self.settle(text)
+        if len(text) <= LONGEST_REMEMBERED:
+            if len(self.words) >= REMEMBERED:
+                self.words.clear()
+            self.words[text] = found
         return found
 
     def settle(self, text: str) -> list[int]:
-        """Fold the word's edges from left to right; ``last`` has the one standing piece into each place."""
-        last = [""]
-        for end in range(1, len(text) + 1):
-            for start in range(max(0, end - self.longest), end):
-                piece = text[start:end]
-                if end - start == 1 or piece in self.ids and self.stand(piece) and (
-                    start == 0 or self.stand(last[start], piece)
-                ):
-                    last.append(piece)
+        """Follow the word's edges from the left, longest first, while each stands beside the last.
+
+        A place from which no edge goes on is closed; as only one standing path leads to any
+        place, no other way there has to be tried.
+        """
+        path, at, closed = [], 0, set()
+        while at < len(text):
+            before = path[-1] if path else ""
+            for end in range(min(len(text), at + self.longest), at, -1):
+                piece = text[at:end]
+                if (piece in self.whole or end == at + 1) and end not in closed and (not before or self.stand(before, piece)):
+                    path.append(piece)
+                    at = end
                     break
-        found, end = [], len(text)
-        while end:
-            piece = last[end]
+            else:
+                closed.add(at)
+                at -= len(path.pop())
+        found = []
+        for piece in path:
             known = self.ids.get(piece)
-            found += [known] if known is not None else [self.bytes[b] for b in reversed(piece.encode())]
-            end -= len(piece)
-        return found[::-1]
+            found += [known] if known is not None else [self.bytes[byte] for byte in piece.encode()]
+        return found
 
     def encode(self, text: str) -> list[int]:
-        marked = SPACE + text.replace(" ", SPACE) if text else ""
-        return [piece for unit in UNIT.findall(marked) for piece in self.word(unit)]
+        if SPACE in text or "  " in text or text[-1:] == " " or text[:1] in ("", " "):
+            units = UNIT.findall(SPACE + text.replace(" ", SPACE)) if text else []
+        else:
+            units = [SPACE + word for word in text.split(" ")]
+        found, known = [], self.words.get
+        for unit in units:
+            found += known(unit) or self.word(unit)
+        return found
 
-    def decode(self, pieces: list[int]) -> str:
+    def decode(self, pieces: Iterable[int]) -> str:
         return b"".join(map(self.raw.__getitem__, pieces)).decode("utf-8", "replace").replace(SPACE, " ")[1:]
 
 
@@ -121,7 +137,7 @@ def encode_pieces(docs: DataFrame, text: str = "text", into: str = "pieces", mod
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         lattice = _lattice(content.value)
         for texts in batches:
-            yield pd.Series([lattice.encode(text or "") for text in texts], dtype=object)
+            yield pd.Series([np.array(lattice.encode(text or ""), np.int32) for text in texts], dtype=object)
 
     return docs.withColumn(into, encode(F.col(text)))
 

@@ -26,6 +26,7 @@ START_RATES = {"bad": (0.5, 0.05), "good": (0.3, 0.6)}
 # a rule objects to fewer good texts, or approves of more bad ones, than this.
 LEAST_FALSE_ALARMS = 0.02
 MOST_FALSE_APPROVALS = 0.3
+KEEP_FROM = 0.5
 ITERATIONS = 30
 SETTLED = 1e-3
 
@@ -170,7 +171,7 @@ def fit_vote_weights(votes: DataFrame) -> list[float]:
     return weights
 
 
-def score_quality(docs: DataFrame, text: str = "text", keep_text: bool = True, keep_from: float = 0.5) -> DataFrame:
+def score_quality(docs: DataFrame, text: str = "text", keep_text: bool = True, keep_from: float = KEEP_FROM) -> DataFrame:
     """``docs`` with ``measures``, ``base_failed``, ``quality`` (posterior, 0 to 1) and ``kept``.
 
     A text fails the base rules with under 50 words or with over half its words in repeated
@@ -188,7 +189,10 @@ def score_quality(docs: DataFrame, text: str = "text", keep_text: bool = True, k
     if not keep_text:
         measured = measured.drop(text)
     measured = stored(measured, "text-measures")
-    weights = fit_vote_weights(measured.select(rule_votes().alias("votes")))
+    return _judged(measured, fit_vote_weights(measured.select(rule_votes().alias("votes"))), keep_from)
+
+
+def _judged(measured: DataFrame, weights: list[float], keep_from: float) -> DataFrame:
     n_words, repeated = F.col("measures.n_words"), F.col("measures.n_repeat_words")
     return (
         measured.withColumn("base_failed", (n_words < 50) | (100 * repeated > 50 * n_words))
@@ -198,9 +202,14 @@ def score_quality(docs: DataFrame, text: str = "text", keep_text: bool = True, k
 
 
 def keep_good_texts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text is kept by :func:`score_quality`, columns unchanged."""
+    """The rows of ``docs`` whose text is kept by :func:`score_quality`, columns unchanged.
+
+    Whole rows are too large to store on the way, so only the votes are, and the texts are
+    measured once more for the verdict.
+    """
+    votes = stored(with_text_measures(docs.select(F.col(text).alias("text"))).select(rule_votes().alias("votes")), "votes")
     row = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    return score_quality(row, keep_text=False).where("kept").select("row.*")
+    return _judged(with_text_measures(row), fit_vote_weights(votes), KEEP_FROM).where("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

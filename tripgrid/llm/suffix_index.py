@@ -190,7 +190,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     has.  Null texts count as empty; texts under 50 bytes are kept whole.  A cut may fall
     inside a character, so what is kept are bytes.  Existing columns with these names are replaced.
     """
-    runs = repeated_strings(docs, key, text).groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("_runs"))
+    runs = repeated_strings(docs, key, text).groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("start", "n")).alias("_runs"))
 
     @F.pandas_udf("removed array<struct<start: long, end: long>>, kept_bytes binary")
     def cut_out(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -209,7 +209,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                 rows.append((removed, b"".join(kept) + raw[done:]))
             yield pd.DataFrame(rows, columns=["removed", "kept_bytes"])
 
-    joined = docs.drop("removed", "kept_bytes").join(runs, F.col(key) == F.col("id"), "left").drop("id")
+    joined = docs.drop("removed", "kept_bytes").join(runs, F.col(key) == F.col("_id"), "left").drop("_id")
     return joined.withColumn("_cut", cut_out(F.col(text), F.col("_runs"))).select("*", "_cut.*").drop("_runs", "_cut")
 
 
