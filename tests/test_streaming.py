@@ -86,3 +86,20 @@ def test_valid_stays_stream_writes_each_row_once(spark, data_dir, scratch):
         *BOOKING_CORE_COLUMNS, "nights", F.year(parse_day("srch_ci")).alias("year"))
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_topic_streams_equal_the_batch_decoding_and_set_undated_lines_aside(spark, data_dir, scratch):
+    from tripgrid.plans import hotels
+    from tripgrid.sources.topics import TopicStore
+    from tripgrid.streaming import topics
+
+    lake = os.path.join(data_dir, "sf0.001")
+    spark.read.parquet(f"{lake}/topic_messages.parquet").write.parquet(f"{scratch}/log")
+    store = TopicStore(path=f"{scratch}/log")
+    run_to_end(topics.stream_hotel_topic(spark, store, f"{scratch}/hotels", f"{scratch}/ck1"))
+    want = hotels.decode_hotel_topic(spark, lake)
+    assert sorted(map(str, spark.read.parquet(f"{scratch}/hotels").collect())) == sorted(map(str, want.collect()))
+    for query in topics.stream_weather_topic(spark, store, f"{scratch}/weather", f"{scratch}/aside", f"{scratch}/ck2"):
+        run_to_end(query)
+    aside = spark.read.parquet(f"{scratch}/aside").select("partition", "offset", "raw")
+    assert sorted(map(tuple, aside.collect())) == sorted(map(tuple, hotels.undated_weather_messages(spark, lake).collect()))
