@@ -38,7 +38,10 @@ class PieceLattice:
         self.scores = {processor.id_to_piece(i): processor.get_score(i) for i in plain}
         self.bytes = {int(processor.id_to_piece(i)[3:5], 16): i for i in ids if processor.is_byte(i)}
         self.raw = {i: piece.encode() for piece, i in self.ids.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
-        self.longest = max(map(len, self.ids))
+        # The longest piece for each pair of first characters, so that few substrings are tried.
+        self.longest: dict[str, int] = {}
+        for piece in self.ids:
+            self.longest[piece[:2]] = max(len(piece), self.longest.get(piece[:2], 0))
         self.whole = {piece for piece in self.ids if self.merged(piece) == [piece]}
         self.standing: dict[tuple[str, str], bool] = {}
         self.words: dict[str, list[int]] = {}
@@ -84,7 +87,7 @@ class PieceLattice:
         path, at, closed = [], 0, set()
         while at < len(text):
             before = path[-1] if path else ""
-            for end in range(min(len(text), at + self.longest), at, -1):
+            for end in range(min(len(text), at + self.longest.get(text[at : at + 2], 1)), at, -1):
                 piece = text[at:end]
                 if (piece in self.whole or end == at + 1) and end not in closed and (not before or self.stand(before, piece)):
                     path.append(piece)
@@ -124,22 +127,29 @@ def _model(docs: DataFrame, path: str | None):
         return docs.sparkSession.sparkContext.broadcast(file.read())
 
 
-def encode_pieces(docs: DataFrame, text: str = "text", into: str = "pieces", model: str | None = None) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, text: str = "text", into: str = "pieces", restored: str | None = None, model: str | None = None
+) -> DataFrame:
     """``docs`` with the piece ids of each whole text, as the model's own library gives them.
 
     No begin or end pieces are added.  Characters without a piece become byte pieces.  A null
-    or empty text has no pieces.  Rows are encoded one by one, so nulls, ties and repeated
-    rows elsewhere change nothing; an existing column ``into`` is replaced.
+    or empty text has no pieces.  With ``restored``, that column says whether the pieces decode
+    to the text again.  Rows are encoded one by one, so nulls, ties and repeated rows elsewhere
+    change nothing; existing columns with these names are replaced.
     """
     content = _model(docs, model)
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("pieces array<int>, restored boolean")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         lattice = _lattice(content.value)
         for texts in batches:
-            yield pd.Series([np.array(lattice.encode(text or ""), np.int32) for text in texts], dtype=object)
+            texts = texts.fillna("")
+            pieces = [np.array(lattice.encode(text), np.int32) for text in texts]
+            same = [lattice.decode(ids.tolist()) == text for ids, text in zip(pieces, texts)] if restored else None
+            yield pd.DataFrame({"pieces": pd.Series(pieces, dtype=object), "restored": same})
 
-    return docs.withColumn(into, encode(F.col(text)))
+    coded = docs.withColumn("_coded", encode(F.col(text))).withColumn(into, F.col("_coded.pieces"))
+    return (coded.withColumn(restored, F.col("_coded.restored")) if restored else coded).drop("_coded")
 
 
 def decode_pieces(docs: DataFrame, pieces: str = "pieces", into: str = "text", model: str | None = None) -> DataFrame:
@@ -160,8 +170,6 @@ def decode_pieces(docs: DataFrame, pieces: str = "pieces", into: str = "text", m
 
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pieces of every document, and whether decoding them gives back its text."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    coded = decode_pieces(encode_pieces(docs), into="decoded")
-    return coded.select(
-        "doc_id", F.size("pieces").cast("long").alias("n_pieces"), (F.col("decoded") == F.col("text")).alias("restored"), "pieces"
-    )
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    coded = encode_pieces(docs, restored="restored")
+    return coded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "restored", "pieces")

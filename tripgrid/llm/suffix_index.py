@@ -22,6 +22,8 @@ LENGTH = 50
 PART = 10
 CHUNK_BYTES = 3_000_000
 BUCKETS_PER_PARTITION = 16
+# Strings of one bucket that make up a new array.
+BATCH_STRINGS = 250_000
 PIECE = "bucket long, strings binary, counts binary, starts binary, docs binary"
 FOUND = "id long, start long, n long"
 
@@ -118,11 +120,11 @@ class LevelIndex:
         self.levels: list[tuple[np.ndarray, np.ndarray]] = []
 
     def add(self, hashes: np.ndarray, docs: np.ndarray) -> None:
-        while True:
-            order = np.lexsort((docs, hashes))
+        while len(hashes):
+            order = np.argsort(hashes, kind="stable")  # two sorted arrays are merged, not sorted anew
             hashes, docs = hashes[order], docs[order]
-            new = np.r_[True, hashes[1:] != hashes[:-1]]
-            hashes, docs = hashes[new], docs[new]
+            first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
+            hashes, docs = hashes[first], np.minimum.reduceat(docs, first)
             if not self.levels or len(self.levels[-1][0]) > 2 * len(hashes):
                 self.levels.append((hashes, docs))
                 return
@@ -139,7 +141,7 @@ class LevelIndex:
 
 def _look_up(batches: pd.DataFrame) -> pd.DataFrame:
     """All strings of a bucket that a smaller document has, as runs (id, start, n)."""
-    index, waiting, found = LevelIndex(), [], []
+    index, waiting, found, batch = LevelIndex(), [], [], []
     for _, strings, *columns in batches.itertuples(index=False):
         counts, starts, docs = (_unpack(column, np.int64) for column in columns)
         if not strings:
@@ -149,8 +151,13 @@ def _look_up(batches: pd.DataFrame) -> pd.DataFrame:
         within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         hashes = string_hashes(_unpack(strings, np.uint8), LENGTH)[np.repeat(begin, counts) + within]
         owners = np.repeat(docs, counts)
-        index.add(hashes, owners)
         waiting.append((hashes, owners, np.repeat(starts, counts) + within))
+        batch.append(waiting[-1][:2])
+        if sum(len(part) for part, _ in batch) >= BATCH_STRINGS:
+            index.add(*map(np.concatenate, zip(*batch)))
+            batch = []
+    if batch:
+        index.add(*map(np.concatenate, zip(*batch)))
     for hashes, owners, places in waiting:
         known = index.smallest_doc(hashes) < owners
         owners, places = owners[known], places[known]
