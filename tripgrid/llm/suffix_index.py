@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 LENGTH = 50
 PART = 10
 CHUNK_BYTES = 3_000_000
-BUCKETS_PER_PARTITION = 16
+BUCKETS_PER_PARTITION = 8
 # Strings of one bucket that make up a new array.
 BATCH_STRINGS = 250_000
 PIECE = "bucket long, strings binary, counts binary, starts binary, docs binary"
@@ -142,6 +142,14 @@ class LevelIndex:
 def _look_up(batches: pd.DataFrame) -> pd.DataFrame:
     """All strings of a bucket that a smaller document has, as runs (id, start, n)."""
     index, waiting, found, batch = LevelIndex(), [], [], []
+
+    def close_batch() -> None:
+        hashes, owners, places = map(np.concatenate, zip(*batch))
+        order = np.argsort(hashes)
+        waiting.append((hashes[order], owners[order], places[order]))
+        index.add(*waiting[-1][:2])
+        batch.clear()
+
     for _, strings, *columns in batches.itertuples(index=False):
         counts, starts, docs = (_unpack(column, np.int64) for column in columns)
         if not strings:
@@ -150,17 +158,16 @@ def _look_up(batches: pd.DataFrame) -> pd.DataFrame:
         begin = np.cumsum(counts + LENGTH - 1) - (counts + LENGTH - 1)
         within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         hashes = string_hashes(_unpack(strings, np.uint8), LENGTH)[np.repeat(begin, counts) + within]
-        owners = np.repeat(docs, counts)
-        waiting.append((hashes, owners, np.repeat(starts, counts) + within))
-        batch.append(waiting[-1][:2])
-        if sum(len(part) for part, _ in batch) >= BATCH_STRINGS:
-            index.add(*map(np.concatenate, zip(*batch)))
-            batch = []
+        batch.append((hashes, np.repeat(docs, counts), np.repeat(starts, counts) + within))
+        if sum(len(part[0]) for part in batch) >= BATCH_STRINGS:
+            close_batch()
     if batch:
-        index.add(*map(np.concatenate, zip(*batch)))
+        close_batch()
     for hashes, owners, places in waiting:
         known = index.smallest_doc(hashes) < owners
         owners, places = owners[known], places[known]
+        order = np.lexsort((places, owners))
+        owners, places = owners[order], places[order]
         edge = np.flatnonzero(np.r_[True, (owners[1:] != owners[:-1]) | (places[1:] != places[:-1] + 1)][: len(owners)])
         found.append((owners[edge], places[edge], np.diff(np.r_[edge, len(owners)])))
     docs, starts, counts = (np.concatenate(part) for part in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
