@@ -13,11 +13,12 @@ import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
-import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -25,7 +26,9 @@ SPACE = "▁"
 NEVER = float("-inf")
 # No piece holds a space mark after another character, so nothing spans these units.
 UNIT = regex.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-REMEMBERED = 200_000
+REMEMBERED = 100_000
+# Texts encoded at once; piece ids take more room than the text they come from.
+ROWS_AT_ONCE = 500
 LONGEST_REMEMBERED = 64
 
 
@@ -139,17 +142,27 @@ def encode_pieces(
     """
     content = _model(docs, model)
 
-    @F.pandas_udf("pieces array<int>, restored boolean")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    added = [T.StructField(into, T.ArrayType(T.IntegerType()))]
+    if restored:
+        added.append(T.StructField(restored, T.BooleanType()))
+    passed = [name for name in docs.columns if name not in (into, restored)]
+    rows = docs.select(*passed, F.col(text).alias("_encoded_text"))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = _lattice(content.value)
-        for texts in batches:
-            texts = texts.fillna("")
-            pieces = [np.array(lattice.encode(text), np.int32) for text in texts]
-            same = [lattice.decode(ids.tolist()) == text for ids, text in zip(pieces, texts)] if restored else None
-            yield pd.DataFrame({"pieces": pd.Series(pieces, dtype=object), "restored": same})
-
-    coded = docs.withColumn("_coded", encode(F.col(text))).withColumn(into, F.col("_coded.pieces"))
-    return (coded.withColumn(restored, F.col("_coded.restored")) if restored else coded).drop("_coded")
+        for batch in batches:
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                *columns, texts = batch.slice(start, ROWS_AT_ONCE).columns
+                texts = [text or "" for text in texts.to_pylist()]
+                pieces = [lattice.encode(text) for text in texts]
+                columns.append(pa.array(pieces, pa.list_(pa.int32())))
+                if restored:
+                    columns.append(pa.array([lattice.decode(ids) == text for ids, text in zip(pieces, texts)], pa.bool_()))
+                yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    schema = T.StructType(rows.schema.fields[:-1] + added)
+    names = schema.fieldNames()
+    return rows.mapInArrow(encode, schema)
 
 
 def decode_pieces(docs: DataFrame, pieces: str = "pieces", into: str = "text", model: str | None = None) -> DataFrame:
