@@ -81,6 +81,19 @@ def test_outer_members_of_a_family_are_linked(spark):
     assert (3, 4) in links and (2, 3) not in links
 
 
+def test_long_near_copies_among_many_shorter_variants_are_linked(spark):
+    # Made-up sentences.  The variants have smaller ids, so they are the centres of most buckets.
+    rng = random.Random(11)
+    sentences = [[f"s{i}w{j}" for j in range(10)] for i in range(30)]
+    join = lambda parts: " ".join(word for part in parts for word in part)
+    for kept in (23, 13):
+        texts = {i: join(sentences[j] for j in sorted(rng.sample(range(30), kept))) for i in range(150)}
+        texts |= {1000 + i: join(sentences) + f" end{i}" for i in range(2)}
+        docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+        got = {row.doc_id: row.component_id for row in near_duplicates.near_duplicate_groups(docs).collect()}
+        assert got == _components(texts, 2), kept
+
+
 def test_repeated_strings_equal_brute_force(docs):
     texts = sorted((row.doc_id, (row.text or "").encode()) for row in docs.collect())
     got = {row.doc_id: row for row in suffix_index.without_repeats(docs).collect()}

@@ -7,7 +7,8 @@ densification).  Bands of bins form buckets.  A bucket proposes a star, every me
 with its smallest member, instead of all pairs.  Pairs are confirmed on the full sets, and
 confirmed pairs joined into components.  A star can miss links between its outer members.  So
 documents that are related, but still apart from the largest component of their relatives, are
-compared with every relative, in blocks.
+compared with every relative, in blocks.  Members of a bucket that are no relatives are compared
+in the same way, so every pair that shares a bucket is either compared or known to be joined.
 """
 
 from __future__ import annotations
@@ -138,7 +139,8 @@ def _missed_links(placed: DataFrame, sets: DataFrame) -> DataFrame:
     """Links (a, b) between components of one family, from ``placed`` (id, family, component) and full ``sets``.
 
     Everyone outside a family's largest component is held against the whole family.  Both
-    sides are dealt into blocks of bounded size, and only links leave a task.
+    sides are dealt into blocks of bounded size, and only links leave a task.  An id may be in
+    several families.
     """
     parts = placed.groupBy("family", "component").agg(F.count("*").alias("n"))
     families = parts.groupBy("family").agg(
@@ -213,13 +215,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 2, key: str = "doc_id",
     identity = ["n", "set_a", "set_b"]
     classes = sets.where("n > 0").groupBy(*identity).agg(F.min("id").alias("first"))
     first = sets.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
-    members = first.select("id", "n", F.explode("bands").alias("bucket"))
-    stars = members.groupBy("bucket").agg(F.min(F.struct("id", "n")).alias("hub"), F.count("*").alias("size")).where("size > 1")
-    members = members.join(stars, "bucket")
-    # Sets whose sizes differ by more cannot be similar enough.
-    close = lambda x, y: 100 * F.least(x, y) >= SIMILARITY_PERCENT * F.greatest(x, y)
-    star_pairs = members.where((F.col("id") > F.col("hub.id")) & close(F.col("n"), F.col("hub.n")))
-    pairs = stored(star_pairs.select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
+    members = first.select("id", F.explode("bands").alias("bucket"))
+    stars = members.groupBy("bucket").agg(F.min("id").alias("hub"), F.count("*").alias("size")).where("size > 1")
+    members = stored(members.join(stars, "bucket"), "buckets")
+    outer = members.where("id > hub")
+    pairs = stored(outer.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
     paired = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     full_sets = stored(_sets(docs, paired, words), "shingle-sets")
     related = stored(_related(pairs, full_sets), "related")
@@ -227,7 +227,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = 2, key: str = "doc_id",
     components = connected_components(links)
     families = connected_components(related.select("a", "b")).withColumnRenamed("component", "family")
     placed = families.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    missed = stored(_missed_links(placed, full_sets), "missed-links")
+    # Outer members of a bucket can be alike without being related to its hub.  There the
+    # families take the part of the components.  Should a bucket have the number of a family,
+    # the two are compared as one, which loses nothing.
+    strangers = outer.where("size > 2").join(families, "id", "left").select(
+        "id", F.col("bucket").alias("family"), F.coalesce("family", "id").alias("component")
+    )
+    missed = stored(_missed_links(placed.select("id", "family", "component").union(strangers), full_sets), "missed-links")
     if not missed.isEmpty():
         components = connected_components(links.union(missed))
 
