@@ -70,6 +70,22 @@ def test_one_row_of_each_group_stays(spark, docs):
     assert kept.where("text IS NULL OR NOT text RLIKE '[^ ]'").count() == 2 * (len(texts) - len(worded))
 
 
+def test_rows_keep_their_place_when_files_are_split_anew(spark, scratch):
+    import corpus_pipeline
+
+    # Every third text is the same; the others are unlike each other.
+    rows = [(i, " ".join(f"w{0 if i % 3 == 0 else i}x{j}" for j in range(40))) for i in range(300)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(6, "doc_id").write.parquet(f"{scratch}/docs")
+    kept = corpus_pipeline.near_duplicates(spark, spark.read.parquet(f"{scratch}/docs"), "")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        ids = [row.doc_id for row in kept.collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(i for i in ids if i % 3) == [i for i in range(300) if i % 3]
+    assert sum(i % 3 == 0 for i in ids) == 1
+
+
 def test_outer_members_of_a_family_are_linked(spark):
     # A and B are near copies, but the star of their family only pairs each with its centre.
     words = [f"w{i}" for i in range(100)]

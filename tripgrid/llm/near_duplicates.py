@@ -245,15 +245,30 @@ def near_duplicate_groups(docs: DataFrame, words: int = 2, key: str = "doc_id",
     )
 
 
-def drop_near_duplicates(docs: DataFrame, words: int = 5, text: str = "text") -> DataFrame:
-    """``docs`` with one row, the first as stored, of every group of near duplicates.
+def _placed_rows(docs: DataFrame) -> DataFrame:
+    """(place, row) of ``docs``, a table as read from Parquet files.
+
+    A place is made of the number of the row's file and the row's number in it, so it stays
+    the same however Spark splits the files among tasks.
+    """
+    paths = sorted(row[0] for row in docs.select("_metadata.file_path").distinct().collect())
+    files = docs.sparkSession.createDataFrame(list(enumerate(paths)), "file long, path string")
+    rows = docs.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.row_index").alias("index"), F.struct("*").alias("row"))
+    return rows.join(F.broadcast(files), "path").select((F.shiftleft("file", 40) + F.col("index")).alias("place"), "row")
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = 5, text: str = "text", as_read: bool = False) -> DataFrame:
+    """``docs`` with one row, the first by place, of every group of near duplicates.
 
     Rows are told apart by their place, so nulls, repeated keys and repeated rows are fine:
-    of equal rows one stays.  ``docs`` must give its rows in the same order whenever it is
-    read, as files do; store other results first.  Texts without words are no duplicates and
-    all stay.
+    of equal rows one stays.  ``as_read`` says that ``docs`` is a table just as read from
+    Parquet files, whose rows have a lasting place; of anything else a numbered copy is
+    stored first.  Texts without words are no duplicates and all stay.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("place"), F.struct("*").alias("row"))
+    if as_read:
+        rows = _placed_rows(docs)
+    else:
+        rows = stored(docs.select(F.monotonically_increasing_id().alias("place"), F.struct("*").alias("row")), "placed-rows")
     groups = near_duplicate_groups(rows.select("place", F.col("row")[text].alias("text")), words, "place")
     return rows.join(groups.where("place != component_id"), "place", "left_anti").select("row.*")
 
