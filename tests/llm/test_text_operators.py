@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 from collections import Counter
 
 import pytest
@@ -77,6 +78,26 @@ def test_quality_rules_drop_junk_and_keep_prose(spark, nothing):
     assert quality_rules.keep_good_texts(nothing).count() == 0
 
 
+# Made-up prose in scripts that write vowel signs or accents as characters of their own.
+HINDI = (
+    "सुबह की हल्की धूप में गाँव के लोग अपने खेतों की ओर निकल पड़े। नदी के किनारे बच्चे कागज़ की नावें बना रहे थे और उनकी हँसी दूर तक सुनाई देती थी। "
+    "पुराने पीपल के नीचे बैठे दादाजी ने एक लंबी कहानी शुरू की, जिसमें एक राजा और उसका ईमानदार मंत्री था। शाम होते ही सब घर लौट आए, "
+    "माँ ने चूल्हे पर रोटियाँ सेंकीं और पूरे आँगन में ताज़ी दाल की खुशबू फैल गई।"
+)
+VIETNAMESE = unicodedata.normalize("NFD", (
+    "Buổi sáng hôm ấy trời trong xanh và gió thổi nhẹ qua những cánh đồng lúa chín vàng. Người dân trong làng dậy sớm để chuẩn bị cho phiên chợ "
+    "cuối tuần bên bờ sông. Bà cụ bán bánh mỉm cười với lũ trẻ đang chạy quanh gốc đa già, còn ông lão đánh cá kể lại chuyến đi dài ngoài biển "
+    "khi còn trẻ. Đến chiều mọi người trở về nhà, mang theo rau tươi và nhiều câu chuyện vui."
+))
+
+
+def test_quality_rules_keep_prose_with_combining_signs(spark, data_dir):
+    documents = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")).select("doc_id", "text")
+    added = spark.createDataFrame([(-1, HINDI), (-2, VIETNAMESE)], documents.schema)
+    kept = quality_rules.keep_good_texts(documents.union(added)).where("doc_id < 0")
+    assert {row.doc_id for row in kept.collect()} == {-1, -2}
+
+
 def test_languages_are_told_apart_on_held_out_documents(spark, data_dir, docs, nothing):
     documents = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     profiles = language_profiles.learn_profiles(documents.where(~language_profiles.held_out()))

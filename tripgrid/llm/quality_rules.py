@@ -66,7 +66,8 @@ def with_text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Words are runs of characters other than space, tab, line feed, vertical tab, form feed
     and carriage return.  ``n_repeat_words`` counts the words inside three-word windows that
-    the text holds twice or more.  A null text counts as empty.
+    the text holds twice or more.  Vowel signs and accents written as characters of their own
+    belong to their letters and are no marks.  A null text counts as empty.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     left = lambda value, drop: F.length(F.regexp_replace(value, drop, "")).cast("long")
@@ -74,7 +75,7 @@ def with_text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
         F.struct("*").alias("row"),
         F.array_remove(F.split(body, BLANKS), "").alias("words"),
         F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
-        F.regexp_replace(body, r"[\p{L}\p{N}\s]+", "").alias("marks"),
+        F.regexp_replace(body, r"[\p{L}\p{M}\p{N}\s]+", "").alias("marks"),
         left(body, r"\P{Lu}+").alias("n_capitals"),
     )
     # Windows are compared by 64-bit hashes of their words, side by side once sorted.  Only
