@@ -137,6 +137,15 @@ def test_personal_data_in_loose_form_and_redaction(spark, docs, nothing):
     assert personal_data.with_personal_data(nothing).count() == 0
 
 
+def test_spelled_out_addresses_are_proposed_in_any_case():
+    # Made-up addresses.
+    for address in ("ann[AT]example.com", "ann (AT) example.com", "Ann AT Mail.com", "ann [ at ] example.com", "ann At mail Dot com"):
+        assert personal_data.candidates(address) == [("email", 0, len(address))], address
+    judge = personal_data.trained_judge()
+    found = [personal_data.all_spans(f"write to ann[AT]example.com {rest}", judge) for rest in ("today", "at noon")]
+    assert found[0] == found[1] == [("email", 9, 27, False)]
+
+
 def test_perplexity_keeps_trusted_text_and_drops_noise(spark):
     good = [(i, f"the quiet river runs past the old mill number {i} and the green hills", "en", True) for i in range(60)]
     odd = [(100, "QX%%zj$$ ##VVkq ~~ww{{}}||zzQQ %%%% $$$$ @@xx^^", "en", False), (101, None, None, False), (102, "", None, None)]

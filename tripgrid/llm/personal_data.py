@@ -32,6 +32,7 @@ DIGIT = re.compile(r"[0-9]")
 
 AT, DOT = r"(?: ?[\[(] ?at ?[\])] ?| at )", r"(?: ?[\[(] ?dot ?[\])] ?| dot |\.)"
 LOOSE_EMAIL = re.compile(rf"\b[A-Za-z0-9][A-Za-z0-9._+-]{{0,63}}{AT}[A-Za-z0-9-]{{1,63}}(?:{DOT}[A-Za-z0-9-]{{1,63}}){{1,4}}", re.I)
+SPELLED_AT = re.compile(AT, re.I)
 LOOSE_NUMBER = re.compile(r"(?<![\w.+-])\(?[0-9](?:[ ().-]{0,2}[0-9]){6,18}(?![\w-]|\.[0-9])")
 CUES = {
     "phone": re.compile(r"\b(?:phone|tel|telephone|call|mobile|cell|fax|whatsapp|telefon|teléfono|téléphone)\b", re.I),
@@ -78,7 +79,7 @@ def strict_spans(text: str) -> list[tuple[str, int, int]]:
 def candidates(text: str) -> list[tuple[str, int, int]]:
     """Spans that may be personal data in a looser form; they may overlap."""
     found = []
-    if "dot" in text or "DOT" in text or " at " in text or "[at]" in text or "(at)" in text:
+    if SPELLED_AT.search(text):
         found += [("email", *m.span()) for m in LOOSE_EMAIL.finditer(text)]
     if DIGIT.search(text):
         for m in LOOSE_NUMBER.finditer(text):
@@ -127,6 +128,10 @@ def _examples(rng: np.random.Generator) -> Iterator[tuple[str, str, str, int]]:
         yield "email", pick("write to ", "contact ", ""), f"{name} {pick('[at]', '(at)')} {host} {pick('[dot]', '(dot)', 'dot')} {end}", 1
         yield "email", pick("mail me: ", "e-mail "), f"{name} at {host} dot {end}", 1
         yield "email", plain(), pick(f"look at {host}.{end}", f"met at noon.{name}", f"stop at dot {name}.{host}"), 0
+    for _ in range(EXAMPLES):
+        name, at, host = pick("ann", "joe.lee", "info", "m.diaz7"), pick("[at]", "(at)", " [at] ", " (at) "), pick("mail", "example", "post-box")
+        yield "email", pick("write to ", "contact ", plain()), f"{name}{at}{host}.{pick('com', 'org', 'de', 'co.uk')}", 1
+        yield "email", pick("write to ", "contact ", "reach "), f"{pick('us', 'me', 'them')} at {host}.{pick('com', 'org', 'de', 'co.uk')}", 0
 
 
 @lru_cache(maxsize=1)
