@@ -206,11 +206,14 @@ def keep_good_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text is kept by :func:`score_quality`, columns unchanged.
 
     Whole rows are too large to store on the way, so only the votes are, and the texts are
-    measured once more for the verdict.
+    measured once more for the verdict.  That verdict is a filter, which Spark would copy the
+    measuring into wherever it names a measure; as the output of a generator the measures are
+    settled before.
     """
     votes = stored(with_text_measures(docs.select(F.col(text).alias("text"))).select(rule_votes().alias("votes")), "votes")
     row = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    return _judged(with_text_measures(row), fit_vote_weights(votes), KEEP_FROM).where("kept").select("row.*")
+    measured = with_text_measures(row).select("row", F.explode(F.array("measures")).alias("measures"))
+    return _judged(measured, fit_vote_weights(votes), KEEP_FROM).where("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
