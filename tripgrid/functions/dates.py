@@ -69,6 +69,19 @@ def parse_day(c, trim: bool = True) -> Column:
     return F.when(shaped, text.try_cast("date"))
 
 
+def parse_time(c: str) -> Column:
+    """Text to a UTC timestamp: exactly ``YYYY-MM-DD HH:MM:SS`` and a real time, else NULL.
+
+    Surrounding white space is removed first.  The session's time zone plays no part.
+    """
+    text = strip_ws(c)
+    day = parse_day(F.substring(text, 1, 10), trim=False)
+    clock = F.substring(text, 11, 20)
+    part = lambda start: F.substring(clock, start, 2).cast("int")
+    seconds = F.unix_date(day) * F.lit(86400).cast("long") + part(2) * 3600 + part(5) * 60 + part(8)
+    return F.when(day.isNotNull() & clock.rlike("^ ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"), F.timestamp_seconds(seconds))
+
+
 def nights_between(check_in: str, check_out: str) -> Column:
     """Nights of a stay: check-out day minus check-in day, NULL if either is NULL."""
     return F.expr(nights_sql(check_in, check_out))

@@ -90,3 +90,24 @@ def repeated_booking_ids(bookings: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("versions"))
     )
     return counts.join(versions, on="id", how="inner").select("id", "cnt", "versions")
+
+
+def booking_faults(bookings: DataFrame, hotels: DataFrame, longest: int = 30) -> DataFrame:
+    """Each distinct booking row with ``faults``, the list of what is wrong with it; empty for a clean row.
+
+    ``undated``: a check-in or check-out that is no date; ``bad_stay``: under 1 or over
+    ``longest`` nights; ``no_hotel``: a hotel that is not in ``hotels``; ``conflict``: another
+    distinct row has the same id.  Ids are counted in a map-side combined aggregate, so an id
+    with very many versions is never in one task whole.
+    """
+    rows = distinct_bookings(bookings)
+    conflicts = rows.groupBy("id").agg(F.count("*").alias("versions")).where("versions > 1").select("id", F.lit(True).alias("in_conflict"))
+    known = hotels.select(F.col("id").alias("hotel_id"), F.lit(True).alias("hotel_known")).dropDuplicates(["hotel_id"])
+    nights = nights_between("srch_ci", "srch_co")
+    faults = F.array_compact(F.array(
+        F.when(nights.isNull(), "undated"),
+        F.when(~nights.between(1, longest), "bad_stay"),
+        F.when(F.col("hotel_known").isNull(), "no_hotel"),
+        F.when(F.col("in_conflict"), "conflict"),
+    ))
+    return rows.join(known, "hotel_id", "left").join(conflicts, "id", "left").select(*BOOKING_COLUMNS, faults.alias("faults"))

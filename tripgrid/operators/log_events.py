@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -10,6 +10,11 @@ RECORD = r"(?s)^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3})
 LINES_PER_PART = 50_000
 
 
+def _record_time(text) -> Column:
+    """The time at the start of a record; NULL for lines that are none."""
+    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss,SSS"))
+
+
 def log_events(lines: DataFrame) -> DataFrame:
     """``(file_path, line_no, ts, level, thread, text)``: one row per log record of ``lines``.
 
@@ -23,7 +28,7 @@ def log_events(lines: DataFrame) -> DataFrame:
     parsed = lines.dropDuplicates(["file_path", "line_no"]).select(
         "file_path", "line_no", "line",
         F.floor(F.col("line_no") / LINES_PER_PART).alias("part"),
-        F.try_to_timestamp(part(1), F.lit("yyyy-MM-dd HH:mm:ss,SSS")).alias("ts"),
+        _record_time(part(1)).alias("ts"),
         part(2).alias("level"), part(3).alias("thread"), part(4).alias("message"),
     )
     parsed = parsed.withColumn("record", F.when(F.col("ts").isNotNull(), F.col("line_no")))
@@ -44,3 +49,22 @@ def log_events(lines: DataFrame) -> DataFrame:
         *(F.max(F.when(is_record, F.col(c))).alias(c) for c in ("ts", "level", "thread")),
         F.array_join(F.transform(text, lambda x: x["text"]), "\n").alias("text"),
     )
+
+
+def message_patterns(lines: DataFrame) -> DataFrame:
+    """``(level, pattern, records, files, first_ts, last_ts)``: log records that differ only in their numbers.
+
+    A pattern is a record's message with each run of digits written as ``#``.  Lines that are
+    no records are left out.  Records are counted per file first, so a message that fills the
+    logs is one row per task and file before it is shuffled.
+    """
+    part = lambda name: F.regexp_extract("line", RECORD, name)
+    records = lines.select(
+        "file_path", part(2).alias("level"), F.regexp_replace(part(4), "[0-9]+", "#").alias("pattern"), _record_time(part(1)).alias("ts")
+    ).where("ts IS NOT NULL")
+    per_file = records.groupBy("level", "pattern", "file_path").agg(
+        F.count("*").alias("records"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+    return per_file.groupBy("level", "pattern").agg(
+        F.sum("records").alias("records"), F.count("*").alias("files"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+    )

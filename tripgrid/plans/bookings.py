@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripgrid.operators import bookings as ops
-from tripgrid.operators import reports
+from tripgrid.operators import guests, reports
 from tripgrid.operators.joins import join_hotels
+from tripgrid.schemas import BOOKINGS
+from tripgrid.session import scratch_path
 from tripgrid.sources.lake import read_table
+from tripgrid.tables import catalog
 
 
 def stay_length(spark: SparkSession, root: str) -> DataFrame:
@@ -98,6 +102,31 @@ def hotel_month_occupancy(spark: SparkSession, root: str) -> DataFrame:
     return reports.hotel_month_occupancy(read_table(spark, root, "bookings"))
 
 
+def hotel_peak_guests(spark: SparkSession, root: str) -> DataFrame:
+    """The most guests that each hotel has at once, and the first day on which it has them."""
+    return guests.hotel_peak_guests(read_table(spark, root, "bookings"))
+
+
+def returning_users_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """How many of the users who first booked in a month book again in each later month."""
+    return guests.returning_users(read_table(spark, root, "bookings"))
+
+
+def validate_bookings(spark: SparkSession, root: str, out: str | None = None, table: str | None = None) -> DataFrame:
+    """Check all bookings before they enter the warehouse.
+
+    Clean rows, one per booking id, become the external table ``table``; faulty ones go to
+    quarantine with all their faults.  Both are written in one pass, under ``out``.  Returns
+    all rows with their ``faults``.
+    """
+    out = out or scratch_path(spark, "checked-bookings")
+    checked = ops.booking_faults(read_table(spark, root, "bookings"), read_table(spark, root, "hotels"))
+    state = F.when(F.size("faults") == 0, "clean").otherwise("quarantine")
+    checked.withColumn("state", state).write.partitionBy("state").parquet(out)
+    catalog.register_parquet(spark, table or catalog.new_name("bookings"), BOOKINGS, f"{out}/state=clean")
+    return spark.read.schema(checked.schema).parquet(out).drop("state")
+
+
 # ---------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) stating what each job returns, over tables
 # registered as views under their own names.  Tests compare the jobs with them.
@@ -224,3 +253,37 @@ FROM (SELECT hotel_id, unnest(generate_series(ci, co - 1, INTERVAL 1 DAY))::DATE
       FROM ({BOOKINGS_WITH_NIGHTS_SQL}) WHERE nights BETWEEN 1 AND 30 AND hotel_id IS NOT NULL)
 GROUP BY hotel_id, year(d), month(d)
 """
+
+VALIDATE_BOOKINGS_SQL = f"""
+SELECT * EXCLUDE (ci, co, nights), list_filter([
+    CASE WHEN nights IS NULL THEN 'undated' END,
+    CASE WHEN nights < 1 OR nights > 30 THEN 'bad_stay' END,
+    CASE WHEN hotel_id IS NULL OR hotel_id NOT IN (SELECT id FROM hotels) THEN 'no_hotel' END,
+    CASE WHEN count(*) OVER (PARTITION BY id) > 1 THEN 'conflict' END], lambda x: x IS NOT NULL) AS faults
+FROM (SELECT DISTINCT * FROM ({BOOKINGS_WITH_NIGHTS_SQL}))
+"""
+
+# Counted day by day: each stay is laid out over the days that it covers.
+HOTEL_PEAK_GUESTS_SQL = f"""
+SELECT hotel_id, guests AS peak_guests, day AS peak_day
+FROM (SELECT hotel_id, day, sum(coalesce(srch_adults_cnt, 0) + coalesce(srch_children_cnt, 0))::BIGINT AS guests
+      FROM (SELECT *, unnest(generate_series(ci, co - 1, INTERVAL 1 DAY))::DATE AS day
+            FROM (SELECT DISTINCT * FROM ({BOOKINGS_WITH_NIGHTS_SQL}) WHERE nights BETWEEN 1 AND 30 AND hotel_id IS NOT NULL))
+      GROUP BY ALL)
+QUALIFY row_number() OVER (PARTITION BY hotel_id ORDER BY guests DESC, day) = 1
+"""
+
+# Booking times read strictly as YYYY-MM-DD HH:MM:SS.
+BOOKING_TIMES_SQL = r"""
+SELECT user_id, CASE WHEN regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') THEN TRY_CAST(t AS TIMESTAMP) END AS booked_at
+FROM (SELECT user_id, regexp_replace(date_time, '^\s+|\s+$', '', 'g') AS t FROM bookings)
+WHERE user_id IS NOT NULL AND booked_at IS NOT NULL
+"""
+
+RETURNING_USERS_BY_MONTH_SQL = f"""
+WITH months AS (
+  SELECT DISTINCT user_id, month, min(month) OVER (PARTITION BY user_id) AS first_month
+  FROM (SELECT user_id, date_trunc('month', booked_at)::DATE AS month FROM ({BOOKING_TIMES_SQL})))
+SELECT first_month, month, count(*) AS users, count(*) / (SELECT count(DISTINCT user_id) FROM months a WHERE a.first_month = m.first_month) AS share
+FROM months m GROUP BY first_month, month
+"""

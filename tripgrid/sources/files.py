@@ -40,9 +40,9 @@ def write_avro(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def scan_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, header: bool = True, multiline: bool = False
+    spark: SparkSession, path: str, schema: StructType | None = None, header: bool = True, multiline: bool = False, infer: bool = True
 ) -> DataFrame:
-    """CSV with a header.  Types come from ``schema`` or are inferred.
+    """CSV with a header.  Types come from ``schema`` or are inferred; without ``infer`` all columns are text.
 
     ``multiline`` allows quoted fields with line breaks; it makes each file one
     task, so the writers here bound the rows of a file.  A missing path is an
@@ -52,7 +52,7 @@ def scan_csv(
     if schema is not None:
         reader = reader.schema(schema)
     else:
-        reader = reader.option("inferSchema", "true")
+        reader = reader.option("inferSchema", str(infer).lower())
     try:
         return reader.csv(path)
     except AnalysisException as error:
