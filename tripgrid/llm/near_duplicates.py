@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from tripgrid.llm.storage import stored
 from tripgrid.session import checkpoint_root
 
-# With 64 bands of 6 bins, a pair of similarity 0.8 shares no bucket once in 10^8 times.
-BANDS, ROWS = 64, 6
+# With 40 bands of 5 bins, a pair of similarity 0.8 shares no bucket about once in 10^7 times.
+BANDS, ROWS = 40, 5
 BINS = BANDS * ROWS
 SIMILARITY_PERCENT = 80
 # Pairs of a star from this similarity on make their members relatives.
@@ -33,6 +33,10 @@ RELATED_PERCENT = 50
 BLOCK_DOCS = 2000
 SEED = 5
 BLOCK_BYTES = 500_000
+# Up to so many ids go to every task, so that texts need no shuffle to be picked by them.
+BROADCAST_IDS = 2_000_000
+# Shingles of one document are looked up until so many places are found, whatever its length.
+PLACES_AT_ONCE = 500_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -123,6 +127,9 @@ def _sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
         for texts in batches:
             yield pd.Series([shingler.shingles(text).view(np.int64) for text in texts])
 
+    ids = stored(ids.select("id").distinct(), "set-ids")
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
     return docs.join(ids, "id", "left_semi").select("id", shingle_set("text").alias("set"))
 
 
@@ -160,14 +167,16 @@ def _missed_links(placed: DataFrame, sets: DataFrame) -> DataFrame:
         found = []
         if len(asked) and len(there):
             ids, sizes = there["id"].to_numpy(), there["set"].map(len).to_numpy()
-            values, owners = np.concatenate(there["set"].to_list()), np.repeat(np.arange(len(ids)), sizes)
+            values, owners = np.concatenate(there["set"].to_list()), np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
             order = np.argsort(values)
             values, owners = values[order], owners[order]
             for key, own in zip(asked["id"], asked["set"]):
                 first, last = np.searchsorted(values, own), np.searchsorted(values, own, "right")
-                hits = last - first
-                places = np.repeat(first - (np.cumsum(hits) - hits), hits) + np.arange(hits.sum())
-                shared = np.bincount(owners[places], minlength=len(ids))
+                hits, shared = last - first, np.zeros(len(ids), np.int64)
+                for part in np.split(np.arange(len(own)), np.flatnonzero(np.diff(np.cumsum(hits) // PLACES_AT_ONCE)) + 1):
+                    n, start = hits[part], first[part]
+                    places = np.repeat(start - (np.cumsum(n) - n), n) + np.arange(n.sum())
+                    shared += np.bincount(owners[places], minlength=len(ids))
                 for other in ids[100 * shared >= SIMILARITY_PERCENT * (len(own) + sizes - shared)]:
                     if other != key:
                         found.append((min(key, other), max(key, other)))
@@ -220,7 +229,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 2, key: str = "doc_id",
     members = stored(members.join(stars, "bucket"), "buckets")
     outer = members.where("id > hub")
     pairs = stored(outer.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("id"))
     full_sets = stored(_sets(docs, paired, words), "shingle-sets")
     related = stored(_related(pairs, full_sets), "related")
     links = related.where("linked").select("a", "b")
