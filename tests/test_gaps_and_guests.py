@@ -13,6 +13,7 @@ import pytest
 from tests.test_operators import booking
 from tripgrid.operators import column_types, guests, nearest_weather, weather
 from tripgrid.operators.bookings import booking_faults
+from tripgrid.operators.geo import match_misspelt
 from tripgrid.plans import exports
 from tripgrid.plans import bookings as booking_jobs
 from tripgrid.schemas import BOOKINGS, HOTELS, WEATHER
@@ -115,6 +116,43 @@ def test_days_that_a_feed_lacks_keep_their_files(spark, data_dir, scratch):
     assert content() == once and rows > 0
 
 
+def test_user_sketches_are_near_exact_counts(spark, data_dir):
+    bookings = spark.read.parquet(os.path.join(data_dir, "sf0.01", "bookings.parquet"))
+    got = {tuple(row)[:3]: row.users for row in guests.distinct_users(bookings).collect()}
+    users: dict = {}
+    for row in bookings.select("site_name", "date_time", "user_id").collect():
+        if row.user_id is not None and row.date_time:
+            year, month = map(int, row.date_time.strip()[:7].split("-"))
+            for part in (month, None):
+                users.setdefault((row.site_name, year, part), set()).add(row.user_id)
+    assert got.keys() == users.keys()
+    for key, found in users.items():
+        assert abs(got[key] - len(found)) <= max(1, 0.06 * len(found)), key
+
+
+def test_misspelt_addresses_find_the_nearest_one_that_is_known(spark):
+    # Made-up addresses.
+    streets = [f"{i} {street}, {code}" for i, (street, code) in enumerate([("Mill Rd", "0100042"), ("Mill Rd", "0100043"), ("Hill Way", "0200001")] * 20)]
+    gazetteer = spark.createDataFrame([(f"{street},Ham,GB", 1, float(i), 0.0) for i, street in enumerate(streets)], "full_address string, candidate_rank int, lat double, lng double")
+    asked = {1: streets[7], 2: streets[8].replace("Way", "Wya"), 3: streets[0].replace("Mill", "Mlil").replace("Rd", "R d"), 4: "9 Hill Way", 5: None, 6: streets[3][1:]}
+    hotels = spark.createDataFrame([(i, "H", "GB", "Ham", address, None, None) for i, address in asked.items()], HOTELS)
+    known = [f"{street},Ham,GB" for street in streets]
+
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            row, before = [i], row
+            for j, y in enumerate(b, 1):
+                row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
+        return row[-1]
+
+    got = {row.id: (row.full_address, row.edits) for row in match_misspelt(hotels, gazetteer).collect()}
+    assert got.keys() == {2, 3, 4, 5, 6}
+    for i in got:
+        far, best = min((edits(f"{asked[i].strip()},Ham,GB", address), address) for address in known) if asked[i] else (9, None)
+        assert got[i] == ((best, far) if far <= 2 else (None, None)), asked[i]
+
+
 def test_late_bookings_join_sessions_across_restarts(spark, scratch):
     at = lambda minute: str(dt.datetime(2017, 5, 1, 22) + dt.timedelta(minutes=minute))
     # Made-up times of one user.  The last wave closes the pause between the first two.

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tripgrid.functions.dates import strip_ws
 from tripgrid.functions.geo import whole_degrees, with_geohash
 
+MOST_EDITS, RARE_WORDS = 2, 5
+
 
 def lookup_address(address="address", city="city", country="country"):
     """Trimmed address, city and country joined by commas; NULL if any is NULL."""
@@ -36,6 +39,31 @@ def geocode_hotels(hotels: DataFrame, gazetteer: DataFrame) -> DataFrame:
     return keyed.join(found, keyed["address"] == found["full_address"], "left").drop("full_address")
 
 
+def match_misspelt(hotels: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """``(id, address, full_address, edits, found_lat, found_lng)``: the gazetteer's address that a misspelt one means.
+
+    For hotels whose lookup address the gazetteer lacks, this finds the address with the fewest
+    edits, at most ``MOST_EDITS``, the first in alphabetical order among equals; without one the
+    last columns are NULL.  An address is only compared with those that share one of its
+    ``RARE_WORDS`` rarest words.  Two edits cannot touch so many words, so no match is lost,
+    and a word that every address has, such as a country, brings no pairs about.
+    """
+    words = lambda c: F.explode(F.array_distinct(F.split(F.lower(c), r"[^\p{L}\p{N}]+"))).alias("word")
+    best = best_candidates(gazetteer)
+    known = best.select("full_address", words("full_address")).where("word != ''")
+    keyed = hotels.select("id", lookup_address().alias("address"))
+    open_ = keyed.join(best, keyed["address"] == best["full_address"], "left_anti")
+    asked = open_.dropna(subset=["address"]).select("address").distinct().select("address", words("address"))
+    rarity = F.row_number().over(W.partitionBy("address").orderBy("n", "word"))
+    rare = asked.join(known.groupBy("word").agg(F.count("*").alias("n")), "word").withColumn("rarity", rarity).where(F.col("rarity") <= RARE_WORDS)
+    edits = F.levenshtein("address", "full_address", MOST_EDITS)
+    pairs = rare.join(known, "word").select("address", "full_address").distinct().withColumn("edits", edits).where("edits >= 0")
+    nearest = pairs.groupBy("address").agg(F.min(F.struct("edits", "full_address")).alias("match")).select("address", "match.*")
+    return open_.join(nearest, "address", "left").join(best, "full_address", "left").select(
+        "id", "address", "full_address", "edits", "found_lat", "found_lng"
+    )
+
+
 def verify_coordinates(geocoded: DataFrame, precision: int = 4) -> DataFrame:
     """Status of each hotel's stored coordinates against its geocoded candidate.
 

@@ -51,6 +51,21 @@ def returning_users(bookings: DataFrame) -> DataFrame:
     return users.withColumn("share", F.col("users") / everyone)
 
 
+def distinct_users(bookings: DataFrame, precision: int = 12) -> DataFrame:
+    """``(site_name, year, month, users)``: about how many users booked per site and month, and per year (``month`` NULL).
+
+    Users are counted in sketches of fixed size, off by 1 to 2 percent at ``precision`` 12.
+    Sketches can be merged, which counts cannot: a year's is put together from its months', so
+    the bookings are read once and no set of users is ever shuffled.  Rows without a user or a
+    readable time are left out; a NULL site is one of its own.
+    """
+    time = parse_time("date_time")
+    months = bookings.select("site_name", F.year(time).alias("year"), F.month(time).alias("month"), "user_id").dropna(subset=["year", "user_id"])
+    sketches = months.groupBy("site_name", "year", "month").agg(F.hll_sketch_agg("user_id", precision).alias("sketch"))
+    both = sketches.select("site_name", "year", F.explode(F.array("month", F.lit(None))).alias("month"), "sketch")
+    return both.groupBy("site_name", "year", "month").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("users"))
+
+
 def _joined(spans: DataFrame, by: list[str], minutes: int) -> DataFrame:
     """``spans`` with those of equal ``by`` made one where at most ``minutes`` lie between them."""
     in_order = W.partitionBy(*by).orderBy("started", "ended").rowsBetween(W.unboundedPreceding, W.currentRow)

@@ -112,6 +112,11 @@ def returning_users_by_month(spark: SparkSession, root: str) -> DataFrame:
     return guests.returning_users(read_table(spark, root, "bookings"))
 
 
+def distinct_users_by_site(spark: SparkSession, root: str) -> DataFrame:
+    """About how many users booked on each site per month and year."""
+    return guests.distinct_users(read_table(spark, root, "bookings"))
+
+
 def validate_bookings(spark: SparkSession, root: str, out: str | None = None, table: str | None = None) -> DataFrame:
     """Check all bookings before they enter the warehouse.
 

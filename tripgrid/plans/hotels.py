@@ -19,6 +19,11 @@ def geocode_hotels(spark: SparkSession, root: str) -> DataFrame:
     return found.select("id", "address", "found_lat", "found_lng", "candidate_rank")
 
 
+def geocode_misspelt_hotels(hotels: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Hotels whose address the geocoder's answers lack, with the answer for the address that it was meant to be."""
+    return geo.match_misspelt(hotels, gazetteer)
+
+
 def hotel_geohash(spark: SparkSession, root: str) -> DataFrame:
     """4-character geohash of every hotel with coordinates."""
     return geo.hotel_geohash(read_table(spark, root, "hotels"))
