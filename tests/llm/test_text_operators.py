@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import os
+import random
 import re
 import unicodedata
 from collections import Counter
@@ -66,11 +68,11 @@ def test_text_measures_equal_plain_counts(docs):
 
 
 def test_quality_rules_drop_junk_and_keep_prose(spark, nothing):
-    word = lambda i: "abcdefghij"[i % 10] + "klmnopqrs"[i % 9] + "tuvwxyz"[i % 7] + "ab"[i % 2]
-    prose = lambda seed: " ".join(word(i * seed + i // 3) for i in range(120)) + "."
+    words = lambda seed: ["".join(random.Random(1000 * seed + i).choices("abdeilmnorstu", k=2 + (i * seed) % 7)) for i in range(120)]
+    prose = lambda seed: " ".join(words(seed)) + "."
     # Made-up junk: symbols after every word, and shouting.
-    junk = lambda seed: " ".join(word(i * seed + i // 3) + "$$$" for i in range(120))
-    loud = lambda seed: " ".join(word(i * seed + i // 3).upper() + "!!" for i in range(120))
+    junk = lambda seed: " ".join(word + "$$$" for word in words(seed))
+    loud = lambda seed: " ".join(word.upper() + "!!" for word in words(seed))
     rows = [(i, prose(i + 11), 1) for i in range(40)] + [(50, junk(13), 0), (51, loud(17), 0), (52, "short", 0), (53, None, 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, kept int")
     assert {row.doc_id for row in quality_rules.keep_good_texts(docs).collect()} == set(range(40))
@@ -147,19 +149,55 @@ def test_spelled_out_addresses_are_proposed_in_any_case():
 
 
 def test_perplexity_keeps_trusted_text_and_drops_noise(spark):
-    good = [(i, f"the quiet river runs past the old mill number {i} and the green hills", "en", True) for i in range(60)]
-    odd = [(100, "QX%%zj$$ ##VVkq ~~ww{{}}||zzQQ %%%% $$$$ @@xx^^", "en", False), (101, None, None, False), (102, "", None, None)]
-    more = [(103, "the old mill runs past the quiet green river", None, False)]
-    docs = spark.createDataFrame(good + odd + more, "doc_id long, text string, lang string, trusted boolean")
-    kept = {row.doc_id for row in perplexity.judge_by_perplexity(docs).where("kept").collect()}
-    assert kept == {*range(60), 103}
-    assert perplexity.judge_by_perplexity(docs.where("doc_id < 0")).count() == 0
-
-
-def test_kneser_ney_probabilities_sum_to_one():
-    import numpy as np
-
-    counts = np.zeros((perplexity.SYMBOLS,) * 3)
-    counts[97, 98, 99], counts[97, 98, 100], counts[98, 99, 97] = 3, 1, 2
-    chances = np.exp(perplexity.log_probabilities(counts)).reshape(counts.shape)
-    assert np.allclose(chances.sum(axis=-1), 1, atol=1e-4) and chances[97, 98, 99] > chances[97, 98, 100]
+    # Made-up prose and noise; some texts repeat, and one language has no trusted text.
+    good = [(i, f"the quiet river runs past the old mill number {i} and the green hills", "en") for i in range(60)]
+    odd = [(100, "QX%%zj$$ ##VVkq ~~ww{{}}||zzQQ %%%% $$$$ @@xx^^", "en"), (101, None, None), (102, "", None)]
+    more = [(103, "the quiet river runs past the old mill and the green hills", None), (104, "the quiet river runs past the green hills", "xx")]
+    docs = spark.createDataFrame(good + odd + more, "doc_id long, text string, lang string")
+    trusted = docs.where("doc_id < 60").select("doc_id").union(spark.createDataFrame([(None,), (777,)], "doc_id long"))
+    judged = {row.doc_id: row for row in perplexity.judge_by_perplexity(docs, trusted).collect()}
+    assert {key for key, row in judged.items() if row.kept} == {*range(60), 103, 104}
+    assert judged[101].perplexity is None and judged[102].perplexity is None
+    assert perplexity.judge_by_perplexity(docs.where("doc_id < 0"), trusted).count() == 0
+    assert perplexity.judge_by_perplexity(docs, trusted.limit(0)).where("kept").count() == len(docs.dropna(subset=["text"]).collect()) - 1
+
+
+def test_model_equals_kneser_ney_by_hand_and_shards_change_nothing(spark, monkeypatch):
+    texts = ["abra cadabra", "a bar abroad 😀", "brb", "漢字 abra", None, ""]
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(texts * 3)], "doc_id long, text string")
+    model = perplexity.train(docs).cache()
+
+    def by_hand(text: str) -> float:
+        """The same model from plain counts."""
+        lines = ["\n\n\n" + t for t in texts * 3 if t]
+        units = lambda t: [t.encode("utf-16-le")[i : i + 2] for i in range(0, len(t.encode("utf-16-le")), 2)]
+        counts = {4: Counter(tuple(u[i : i + 4]) for u in map(units, lines) for i in range(len(u) - 3))}
+        for order in (3, 2, 1):
+            counts[order] = Counter(gram[1:] for gram in counts[order + 1])
+        discounts = {}
+        for order, found in counts.items():
+            n1, n2, n3, n4 = (max(list(found.values()).count(i), 1) for i in (1, 2, 3, 4))
+            y = n1 / (n1 + 2 * n2)
+            raw = (1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3)
+            discounts[order] = [min(max(d, 0.1), i + 0.9) for i, d in enumerate(raw)]
+
+        def p(gram: tuple) -> float:
+            if not gram:
+                return 1 / (len(counts[1]) + 1)
+            found, off = counts[len(gram)], discounts[len(gram)]
+            same = {g: n for g, n in found.items() if g[:-1] == gram[:-1]}
+            if not same:
+                return p(gram[1:])
+            cut = lambda n: off[min(n, 3) - 1]
+            own = max(found[gram] - cut(found[gram]), 0) if gram in found else 0
+            return (own + sum(map(cut, same.values())) * p(gram[1:])) / sum(same.values())
+
+        line = units("\n\n\n" + text)
+        return math.exp(-sum(math.log(p(tuple(line[i : i + 4]))) for i in range(len(line) - 3)) / (len(line) - 3))
+
+    asked = spark.createDataFrame([(0, "abra"), (1, "a bard 😀"), (2, "zz 漢 z"), (3, "b")], "doc_id long, text string")
+    for rows in (perplexity.SHARD_ROWS, 40):
+        monkeypatch.setattr(perplexity, "SHARD_ROWS", rows)
+        monkeypatch.setattr(perplexity, "UNITS_AT_ONCE", rows)
+        for row in perplexity.with_perplexity(asked, model).join(asked, "doc_id").collect():
+            assert row.perplexity == pytest.approx(by_hand(row.text), rel=1e-4), row.text

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripgrid.llm.storage import stored
+from tripgrid.llm.storage import picked, stored
 from tripgrid.session import checkpoint_root
 
 # With 40 bands of 5 bins, a pair of similarity 0.8 shares no bucket about once in 10^7 times.
@@ -33,8 +33,6 @@ RELATED_PERCENT = 50
 BLOCK_DOCS = 2000
 SEED = 5
 BLOCK_BYTES = 500_000
-# Up to so many ids go to every task, so that texts need no shuffle to be picked by them.
-BROADCAST_IDS = 2_000_000
 # Shingles of one document are looked up until so many places are found, whatever its length.
 PLACES_AT_ONCE = 500_000
 
@@ -127,10 +125,7 @@ def _sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
         for texts in batches:
             yield pd.Series([shingler.shingles(text).view(np.int64) for text in texts])
 
-    ids = stored(ids.select("id").distinct(), "set-ids")
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    return docs.join(ids, "id", "left_semi").select("id", shingle_set("text").alias("set"))
+    return picked(docs, stored(ids.select("id").distinct(), "set-ids"), "id").select("id", shingle_set("text").alias("set"))
 
 
 def _related(pairs: DataFrame, sets: DataFrame) -> DataFrame:

@@ -1,17 +1,19 @@
-"""Intermediate tables in the folder that all executors share."""
+"""Intermediate tables of corpora, and rows picked from them by key."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tripgrid.session import scratch_path
+from tripgrid.sources.lake import stored
 
+__all__ = ["picked", "stored"]
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once as Parquet under the session's checkpoint folder, and read from there.
+# Up to so many keys go to every task, so that texts need no shuffle to be picked by them.
+BROADCAST_KEYS = 2_000_000
 
-    Later uses don't compute it again, and lost executors lose nothing.
-    """
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+def picked(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Those of ``rows`` whose ``key`` is in ``keys``, a stored table that is cheap to count."""
+    keys = keys.select(key)
+    return rows.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, key, "left_semi")
