@@ -32,14 +32,13 @@ def strip_ws_sql(sql: str) -> str:
     return f"btrim({sql}, {_WHITE_SPACE_SQL})"
 
 
-def parse_day_sql(sql: str, trim: bool = True) -> str:
-    """SQL text of ``parse_day`` applied to the SQL expression ``sql``.
+def _strict_day_sql(t: str) -> str:
+    """SQL text of the date that ``t`` is without any white space around it.
 
     The shape test (ten characters, dashes in place, a digit at the end) rules out
     the other forms a cast accepts, such as ``2017-2-3`` or ``2017-02-3T``; the cast
     then rejects other non-digits and impossible days.  Both are cheap compared with a regular expression.
     """
-    t = strip_ws_sql(sql) if trim else sql
     return (
         f"CASE WHEN length({t}) = 10 AND substr({t}, 5, 1) = '-' AND substr({t}, 8, 1) = '-' "
         f"AND substr({t}, 10, 1) BETWEEN '0' AND '9' "
@@ -47,6 +46,17 @@ def parse_day_sql(sql: str, trim: bool = True) -> str:
     )
 
 
+def parse_day_sql(sql: str, trim: bool = True) -> str:
+    """SQL text of ``parse_day`` applied to the SQL expression ``sql``.
+
+    Only longer text than a date can hold one between white space, so nearly all values are
+    read without trimming them.
+    """
+    if not trim:
+        return _strict_day_sql(sql)
+    return f"CASE WHEN length({sql}) > 10 THEN {_strict_day_sql(strip_ws_sql(sql))} ELSE {_strict_day_sql(sql)} END"
+
+
 def nights_sql(check_in: str, check_out: str) -> str:
     """SQL text of the nights between two text date columns."""
     return f"datediff({parse_day_sql(ident(check_out))}, {parse_day_sql(ident(check_in))})"

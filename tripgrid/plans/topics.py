@@ -103,7 +103,7 @@ def upsert_hotels_from_topic(
     store = store or TopicStore(path=table_path(root, "topic_messages"))
     create_namespace(spark, "lodging")
     table = KeyedTable.create(
-        spark, "lodging.hotels", HOTELS, ["id"], location or scratch_path(spark, "hotels-table")
+        spark, f"lodging.{new_name('hotels')}", HOTELS, ["id"], location or scratch_path(spark, "hotels-table")
     )
     table.upsert(read_table(spark, root, "hotels"), [])
     messages = read_topic(spark, store, "hotels")

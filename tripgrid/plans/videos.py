@@ -14,6 +14,7 @@ from tripgrid.operators.reports import first_rows
 from tripgrid.schemas import VIDEO_ENCODING
 from tripgrid.session import scratch_path
 from tripgrid.sources.lake import read_table
+from tripgrid.tables.catalog import new_name
 from tripgrid.tables.keyed import KeyedTable, create_namespace, lookup_by_key, slice_predicate
 
 NAMESPACE = "catalogue"
@@ -60,9 +61,12 @@ def _root(spark: SparkSession, location: str | None, purpose: str) -> str:
 
 
 def load_videos_table(spark: SparkSession, feed: DataFrame, location: str | None = None, name: str = "videos") -> KeyedTable:
-    """Create ``catalogue.<name>`` keyed by video id and bulk-load ``feed`` into it."""
+    """Create a table in ``catalogue`` keyed by video id and bulk-load ``feed`` into it.
+
+    Tables get names of their own, so jobs that run at once don't replace each other's.
+    """
     create_namespace(spark, NAMESPACE)
-    table = KeyedTable.create(spark, f"{NAMESPACE}.{name}", VIDEOS, ["video_id"], _root(spark, location, name))
+    table = KeyedTable.create(spark, f"{NAMESPACE}.{new_name(name)}", VIDEOS, ["video_id"], _root(spark, location, name))
     table.upsert(feed, FEED_ORDER)
     return table
 
@@ -77,7 +81,7 @@ def load_videos_by_title_year(spark: SparkSession, root: str, location: str | No
     create_namespace(spark, NAMESPACE)
     table = KeyedTable.create(
         spark,
-        f"{NAMESPACE}.videos_by_title_year",
+        f"{NAMESPACE}.{new_name('videos_by_title_year')}",
         VIDEOS_BY_TITLE_YEAR,
         ["title", "added_year"],
         _root(spark, location, "videos_by_title_year"),
@@ -91,7 +95,7 @@ def load_videos_by_tag_year_table(spark: SparkSession, feed: DataFrame, location
     create_namespace(spark, NAMESPACE)
     table = KeyedTable.create(
         spark,
-        f"{NAMESPACE}.videos_by_tag_year",
+        f"{NAMESPACE}.{new_name('videos_by_tag_year')}",
         VIDEOS_BY_TAG_YEAR,
         ["tag", "added_year", "video_id"],
         _root(spark, location, "videos_by_tag_year"),
