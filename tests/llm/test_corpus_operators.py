@@ -155,6 +155,33 @@ def test_neighbours_are_found_again(spark, data_dir):
     assert len(found) == sum(ids % 20 == 0) and hits >= 0.9 * 20 * len(found)
 
 
+def _recall(spark, x: np.ndarray, every: int) -> float:
+    vectors = spark.createDataFrame([(i, list(map(float, row))) for i, row in enumerate(x)], "vec_id long, embedding array<double>")
+    found = defaultdict(set)
+    for row in curve_search.nearest_vectors(vectors, vectors.where(f"vec_id % {every} = 0")).collect():
+        found[row.query_id].add(row.vec_id)
+    wanted, hits = min(20, len(x) - 1), 0
+    for query in range(0, len(x), every):
+        scores = x @ x[query]
+        scores[query] = -np.inf
+        assert len(found[query]) == wanted
+        hits += len(found[query] & set(np.argsort(-scores)[:wanted].tolist()))
+    return hits / wanted / len(range(0, len(x), every))
+
+
+def test_small_tables_are_searched_whole(spark):
+    for size in (2, 8, 15, 21):
+        assert _recall(spark, np.random.default_rng(size).normal(size=(size, 12)), 1) == 1
+
+
+def test_neighbours_are_found_among_mixed_lengths_and_near_copies(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(3000, 24)) * np.exp(rng.normal(size=(3000, 1)))
+    x[7] *= 50
+    x[1000:2000] = x[1000] + rng.normal(size=(1000, 24)) * 1e-3
+    assert _recall(spark, x, 50) >= 0.9
+
+
 def test_equal_vectors_rank_by_key(spark):
     rows = [(key, [1.0, 1.0] if key % 2 else [0.0, 1.0]) for key in range(60)]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
