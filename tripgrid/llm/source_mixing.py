@@ -29,26 +29,26 @@ def word_count(text: str = "text") -> Column:
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
-    """``sizes`` (source_key, source_size) with each source's ``target``.
+    """``sizes`` (_mix_source, source_size) with each source's ``target``.
 
     The targets share the total of all sizes by weight.  No target exceeds ``MOST_REPEATS``
     times its source's size; the excess goes to the others by weight.  That is one common
     level of target per weight, cut off at each source's limit: the level is the largest of
     those found when the sources with the lowest limits per weight are taken as full.
     """
-    in_order = W.orderBy("source_key")
+    in_order = W.orderBy("_mix_source")
     weights = F.array(*map(F.lit, WEIGHTS))
     weighted = sizes.withColumn(
         "weight", F.element_at(weights, (F.row_number().over(in_order) - 1) % len(WEIGHTS) + 1)
     ).withColumn("most", F.col("source_size") * F.lit(float(MOST_REPEATS)))
-    by_limit = W.orderBy(F.col("most") / F.col("weight"), "source_key")
+    by_limit = W.orderBy(F.col("most") / F.col("weight"), "_mix_source")
     everything = W.rowsBetween(W.unboundedPreceding, W.unboundedFollowing)
     full = F.coalesce(F.sum("most").over(by_limit.rowsBetween(W.unboundedPreceding, -1)), F.lit(0.0))
     open_weight = F.sum("weight").over(by_limit.rowsBetween(W.currentRow, W.unboundedFollowing))
     return (
         weighted.withColumn("level", (F.sum("source_size").over(everything) - full) / open_weight)
         .withColumn("level", F.max("level").over(everything))
-        .select("source_key", "source_size", F.least("most", F.col("level") * F.col("weight")).alias("target"))
+        .select("_mix_source", "source_size", F.least("most", F.col("level") * F.col("weight")).alias("target"))
     )
 
 
@@ -69,29 +69,29 @@ def schedule_texts(
     sized = docs.select(
         *(c for c in docs.columns if c not in added and (keep_text or c != text)),
         word_count(text).alias("size"),
-        F.struct(F.col(source).isNull().alias("missing"), F.coalesce(source, F.lit("")).alias("name")).alias("source_key"),
-        ticket.alias("_ticket"),
-        F.shiftright(ticket, 63 - SLOT_BITS).alias("_slot"),
+        F.struct(F.col(source).isNull().alias("missing"), F.coalesce(source, F.lit("")).alias("name")).alias("_mix_source"),
+        ticket.alias("_mix_ticket"),
+        F.shiftright(ticket, 63 - SLOT_BITS).alias("_mix_slot"),
     )
     sized = stored(sized, "sized-texts")
 
-    slots = sized.groupBy("source_key", "_slot").agg(F.sum("size").alias("_slot_size"))
-    before = W.partitionBy("source_key").orderBy("_slot").rowsBetween(W.unboundedPreceding, -1)
-    slots = slots.withColumn("_before", F.coalesce(F.sum("_slot_size").over(before), F.lit(0)))
-    targets = source_targets(slots.groupBy("source_key").agg(F.sum("_slot_size").alias("source_size")))
-    slots = slots.join(targets, "source_key").drop("_slot_size")
+    slots = sized.groupBy("_mix_source", "_mix_slot").agg(F.sum("size").alias("_mix_slot_size"))
+    before = W.partitionBy("_mix_source").orderBy("_mix_slot").rowsBetween(W.unboundedPreceding, -1)
+    slots = slots.withColumn("_mix_before", F.coalesce(F.sum("_mix_slot_size").over(before), F.lit(0)))
+    targets = source_targets(slots.groupBy("_mix_source").agg(F.sum("_mix_slot_size").alias("source_size")))
+    slots = slots.join(targets, "_mix_source").drop("_mix_slot_size")
 
-    in_slot = W.partitionBy("source_key", "_slot").orderBy("_ticket", "size").rowsBetween(W.unboundedPreceding, 0)
-    sent = F.col("_before") + F.sum("size").over(in_slot)
+    in_slot = W.partitionBy("_mix_source", "_mix_slot").orderBy("_mix_ticket", "size").rowsBetween(W.unboundedPreceding, 0)
+    sent = F.col("_mix_before") + F.sum("size").over(in_slot)
     finishes = F.array(
         *((sent + F.col("source_size") * F.lit(copy)) / F.nullif("target", F.lit(0.0)) for copy in range(MOST_REPEATS))
     )
-    timed = sized.join(slots, ["source_key", "_slot"]).withColumn("finishes", finishes)
+    timed = sized.join(slots, ["_mix_source", "_mix_slot"]).withColumn("finishes", finishes)
     end = budget_end(timed.select("size", F.explode("finishes").alias("finish")), targets)
     return (
         timed.withColumn("finishes", F.filter("finishes", lambda finish: finish <= end))
         .withColumn("taken", F.col("size") * F.size("finishes"))
-        .drop("source_key", "_slot", "_ticket", "_before")
+        .drop("_mix_source", "_mix_slot", "_mix_ticket", "_mix_before")
     )
 
 

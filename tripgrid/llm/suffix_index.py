@@ -11,6 +11,7 @@ A string is then looked up in the few arrays left, for the smallest document tha
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 LENGTH = 50
 PART = 10
 CHUNK_BYTES = 3_000_000
-BUCKETS_PER_PARTITION = 8
+# A bucket holds the strings of about so many bytes of text, and a partition several buckets at least.
+BUCKET_BYTES, BUCKETS_PER_PARTITION = 8_000_000, 8
 # Strings of one bucket that make up a new array.
 BATCH_STRINGS = 250_000
 PIECE = "bucket long, strings binary, counts binary, starts binary, docs binary"
@@ -61,8 +63,14 @@ def _smallest_in_window(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
+@lru_cache(maxsize=2)
+def _packer(level: int) -> zstandard.ZstdCompressor:
+    """One for all calls in a worker, as setting it up costs more than packing little."""
+    return zstandard.ZstdCompressor(level)
+
+
 def _pack(values: np.ndarray) -> bytes:
-    return zstandard.compress(values.tobytes(), 6)
+    return _packer(6).compress(values.tobytes())
 
 
 def _unpack(data: bytes, kind: type) -> np.ndarray:
@@ -176,7 +184,8 @@ def _look_up(batches: pd.DataFrame) -> pd.DataFrame:
 
 def repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, start, n): n strings of 50 bytes from byte ``start`` on that a smaller ``key`` also has."""
-    buckets = BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length(text)).alias("size")).first()["size"] or 0
+    buckets = max(size // BUCKET_BYTES, BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -204,14 +213,22 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     has.  Null texts count as empty; texts under 50 bytes are kept whole.  A cut may fall
     inside a character, so what is kept are bytes.  Existing columns with these names are replaced.
     """
-    runs = repeated_strings(docs, key, text).groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("start", "n")).alias("_runs"))
+    runs = repeated_strings(docs, key, text).groupBy(F.col("id").alias("_repeated_id")).agg(F.collect_list(F.struct("start", "n")).alias("_repeated_runs"))
+
+    @F.pandas_udf("binary")
+    def packed(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: None if text is None else _packer(1).compress(text.encode()))
+
+    @F.pandas_udf("string")
+    def unpacked(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: None if text is None else zstandard.decompress(text).decode())
 
     @F.pandas_udf("removed array<struct<start: long, end: long>>, kept_bytes binary")
     def cut_out(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, found in batches:
             rows = []
             for text, runs in zip(texts, found):
-                raw, removed, kept, done = (text or "").encode(), [], [], 0
+                raw, removed, kept, done = zstandard.decompress(text) if text else b"", [], [], 0
                 for start, end in sorted((r["start"], r["start"] + r["n"] + LENGTH - 1) for r in (() if runs is None else runs)):
                     if removed and start <= removed[-1]["end"]:
                         removed[-1]["end"] = max(removed[-1]["end"], end)
@@ -223,19 +240,21 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                 rows.append((removed, b"".join(kept) + raw[done:]))
             yield pd.DataFrame(rows, columns=["removed", "kept_bytes"])
 
-    joined = docs.drop("removed", "kept_bytes").join(runs, F.col(key) == F.col("_id"), "left").drop("_id")
-    return joined.withColumn("_cut", cut_out(F.col(text), F.col("_runs"))).select("*", "_cut.*").drop("_runs", "_cut")
+    # Texts are shuffled to their runs in packed form.
+    joined = docs.drop("removed", "kept_bytes").withColumn(text, packed(text)).join(runs, F.col(key) == F.col("_repeated_id"), "left").drop("_repeated_id")
+    cut = joined.withColumn("_repeated_cut", cut_out(F.col(text), F.col("_repeated_runs"))).select("*", "_repeated_cut.*").drop("_repeated_runs", "_repeated_cut")
+    return cut.withColumn(text, unpacked(text))
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of every document repeats strings of earlier ones, with a digest of what is left."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     kept = without_repeats(docs)
-    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
     return kept.select(
         "doc_id",
-        n_bytes.alias("n_bytes"),
-        (n_bytes - F.octet_length("kept_bytes")).alias("n_removed"),
+        (n_removed + F.octet_length("kept_bytes")).alias("n_bytes"),
+        n_removed.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
