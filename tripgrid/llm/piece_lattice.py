@@ -35,9 +35,10 @@ LONGEST_REMEMBERED = 64
 
 
 class Memory:
-    """What was worked out lately: when ``REMEMBERED`` new entries have come, those not asked for since are dropped."""
+    """What was worked out lately: when ``most`` new entries have come, those not asked for since are dropped."""
 
-    def __init__(self):
+    def __init__(self, most: int = REMEMBERED):
+        self.most = most
         self.new: dict = {}
         self.old: dict = {}
 
@@ -50,7 +51,7 @@ class Memory:
         return found
 
     def put(self, key, value) -> None:
-        if len(self.new) >= REMEMBERED:
+        if len(self.new) >= self.most:
             self.old, self.new = self.new, {}
         self.new[key] = value
 
@@ -200,13 +201,14 @@ def _model(docs: DataFrame, path: str | None):
 
 
 def encode_pieces(
-    docs: DataFrame, text: str = "text", into: str = "pieces", restored: str | None = None, model: str | None = None
+    docs: DataFrame, text: str = "text", into: str = "pieces", restored: str | None = None, model: str | None = None, remembered: int = REMEMBERED
 ) -> DataFrame:
     """``docs`` with the piece ids of each whole text, as the model's own library gives them.
 
     No begin or end pieces are added.  Characters without a piece become byte pieces.  A null
     or empty text has no pieces.  With ``restored``, that column says whether the pieces decode
-    to the text again.  Rows are encoded one by one, so nulls, ties and repeated rows elsewhere
+    to the text again.  Each worker remembers up to twice ``remembered`` words, 200 bytes each or
+    so; with fewer it works more of them out again.  Rows are encoded one by one, so nulls, ties and repeated rows elsewhere
     change nothing; existing columns with these names are replaced.
     """
     content = _model(docs, model)
@@ -219,6 +221,7 @@ def encode_pieces(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = _lattice(content.value)
+        lattice.words.most = remembered
         for batch in batches:
             for start in range(0, len(batch), ROWS_AT_ONCE):
                 *columns, texts = batch.slice(start, ROWS_AT_ONCE).columns
