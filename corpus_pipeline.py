@@ -39,8 +39,11 @@ def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The mixed documents with the piece ids of their texts."""
-    return encode_pieces(docs)
+    """The mixed documents with the piece ids of their texts.
+
+    Workers live through all stages and keep what they remember, so here that is little.
+    """
+    return encode_pieces(docs, remembered=60_000)
 
 
 STAGES = [
