@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -43,3 +45,22 @@ def test_one_or_two_vectors(spark):
     table = spark.createDataFrame([(5, [1.0, 0.0]), (4, [1.0, 0.1])], "vec_id long, embedding array<float>")
     assert sorted(map(tuple, vector_copies.link_near_vectors(table).collect())) == [(4, 1, 4), (5, 1, 4)]
     assert [tuple(row) for row in vector_copies.link_near_vectors(table.where("vec_id = 5")).collect()] == [(5, 0, 5)]
+
+
+def test_fitting_many_centroids_takes_little_memory():
+    rows = np.random.default_rng(5).normal(size=(20_000, 8))
+    tracemalloc.start()
+    quantiser = vector_copies.Quantiser.fit(rows, 2000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(quantiser.centroids) == 2000
+    # All products at once would take 320 MB.
+    assert peak < 60e6
+
+
+def test_sample_is_bounded_and_spread_over_all_parts(spark, monkeypatch):
+    table = spark.range(0, 6000, 1, 12).selectExpr("id", "array(double(id), 1d) AS vector")
+    assert len(vector_copies._sample(table)) == 6000
+    monkeypatch.setattr(vector_copies, "SAMPLE", 600)
+    sample = vector_copies._sample(table)
+    assert 450 < len(sample) < 750 and np.allclose(np.linalg.norm(sample, axis=1), 1)

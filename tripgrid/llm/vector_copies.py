@@ -33,19 +33,32 @@ ROWS_IN_LIST, MOST_LISTS = 1000, 4096
 # Larger lists are compared in blocks of at most about so many vectors.
 BLOCK = 2000
 PARTS, WORDS = 8, 64
-# Centroids and code words are fitted on at most so many vectors; all others are only looked up.
+# Centroids and code words are fitted on about so many vectors at most; all others are only looked up.
 SAMPLE = 50_000
 ROUNDS = 6
 PAIRS_AT_ONCE = 100_000
+# Rows meet all centroids in steps of at most so many products.
+PRODUCTS_AT_ONCE = 2_000_000
 SEED = 23
 
 
+def _nearest(rows: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``rows``, the places of its ``count`` nearest centroids, in no order."""
+    count, half = min(count, len(centroids)), (centroids**2).sum(axis=1) / 2
+    found = np.empty((len(rows), count), np.int64)
+    step = max(1, PRODUCTS_AT_ONCE // len(centroids))
+    for start in range(0, len(rows), step):
+        far = half - rows[start : start + step] @ centroids.T
+        found[start : start + step] = far.argmin(axis=1)[:, None] if count == 1 else np.argpartition(far, count - 1, axis=1)[:, :count]
+    return found
+
+
 def _centroids(rows: np.ndarray, count: int) -> np.ndarray:
     """``count`` centroids of ``rows`` by k-means; one that loses all its rows stays where it is."""
     chosen = np.random.default_rng(SEED).permutation(len(rows))[:count]
     centroids = rows[chosen].copy()
     for _ in range(ROUNDS):
-        nearest = (rows @ centroids.T - (centroids**2).sum(axis=1) / 2).argmax(axis=1)
+        nearest = _nearest(rows, centroids, 1)[:, 0]
         sums = np.zeros_like(centroids)
         np.add.at(sums, nearest, rows)
         sizes = np.bincount(nearest, minlength=len(centroids))
@@ -63,14 +76,9 @@ class Quantiser:
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int) -> Quantiser:
         centroids = _centroids(sample, lists)
-        residuals = sample - centroids[cls.nearest(sample, centroids, 1)[:, 0]]
+        residuals = sample - centroids[_nearest(sample, centroids, 1)[:, 0]]
         return cls(centroids, [_centroids(part, WORDS) for part in np.array_split(residuals, min(PARTS, sample.shape[1]), axis=1)])
 
-    @staticmethod
-    def nearest(rows: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
-        far = (centroids**2).sum(axis=1) / 2 - rows @ centroids.T
-        return np.argpartition(far, min(count, len(centroids)) - 1, axis=1)[:, :count]
-
     def parts(self, rows: np.ndarray) -> list[np.ndarray]:
         return np.array_split(rows, len(self.words), axis=1)
 
@@ -82,13 +90,24 @@ class Quantiser:
         ]
 
 
-def _unit(vectors: pd.Series) -> np.ndarray:
-    rows = np.stack(vectors.to_list()).astype(np.float64)
+def _unit(vectors: pd.Series | np.ndarray) -> np.ndarray:
+    rows = np.stack(list(vectors)).astype(np.float64)
     # The largest component goes first, as squares of very large or small ones leave the range of numbers.
     rows /= np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _sample(classes: DataFrame) -> np.ndarray:
+    """About ``SAMPLE`` vectors of ``classes``, a stored table, chosen by a hash of their ids; all, if there are fewer.
+
+    Each task keeps its share, so no more than the sample is sent, however many tasks there are.
+    """
+    share = min(1.0, SAMPLE / classes.count())
+    chosen = classes.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000_007)) < math.ceil(share * 1_000_000_007)).select("id", "vector").toArrow()
+    vectors = chosen["vector"].combine_chunks().flatten().to_numpy().reshape(len(chosen), -1)
+    return _unit(vectors[np.argsort(chosen["id"].to_numpy(), kind="stable")])
+
+
 def _in_lists(vectors: DataFrame, model) -> DataFrame:
     """Each of ``vectors`` (id, n, vector) once for each of its lists, with its code there and how far off that is."""
 
@@ -98,7 +117,7 @@ def _in_lists(vectors: DataFrame, model) -> DataFrame:
             if not len(batch):
                 continue
             rows = _unit(batch["vector"])
-            lists = quantiser.nearest(rows, quantiser.centroids, LISTS_EACH)
+            lists = _nearest(rows, quantiser.centroids, LISTS_EACH)
             lists.sort(axis=1)
             for place in range(lists.shape[1]):
                 tables = quantiser.tables(rows - quantiser.centroids[lists[:, place]])
@@ -135,7 +154,7 @@ def link_near_vectors(vectors: DataFrame, cosine: float = COSINE, key: str = "ve
         return rows.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
     part = rows.where(usable("vector") & (F.size("vector") == main["size"]))
     classes = stored(part.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("n")).select("id", "n", "vector"), "vector-classes")
-    sample = _unit(classes.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toPandas()["vector"])
+    sample = _sample(classes)
     lists = min(MOST_LISTS, len(sample), math.ceil(LISTS_EACH * main["rows"] / ROWS_IN_LIST))
     model = rows.sparkSession.sparkContext.broadcast(Quantiser.fit(sample, lists))
     placed = stored(_in_lists(classes, model), "vector-lists")
