@@ -77,6 +77,23 @@ def test_csv_round_trip_keeps_null_empty_and_blanks(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
 
 
+@pytest.mark.parametrize("text", ["plain", "two\nlines"])
+def test_one_csv_file_is_written_and_read_by_many_tasks(spark, scratch, text):
+    df = spark.range(0, 3000, 1, 6).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 'a,\"b\"' WHEN id % 3 = 1 THEN '' END AS a", "IF(id = 7, :text, ' x ') AS `b,c`".replace(":text", repr(text)))
+    path = os.path.join(scratch, "one")
+    line_breaks = files.export_one_csv(df, path)
+    assert line_breaks == ("\n" in text) and len(os.listdir(path)) == 1
+    with open(os.path.join(path, os.listdir(path)[0])) as whole:
+        assert whole.readline() == 'id,a,"b,c"\n'
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        back = files.read_csv(spark, path, df.schema, header=True, multiline=line_breaks)
+        assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+        assert line_breaks or back.rdd.getNumPartitions() > 2
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_scan_csv_missing_file_is_an_error(spark, scratch):
     with pytest.raises(FileNotFoundError):
         files.scan_csv(spark, os.path.join(scratch, "absent.csv"), schema=HOTELS)

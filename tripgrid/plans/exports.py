@@ -66,8 +66,8 @@ def export_bookings_csv(spark: SparkSession, bookings_avro: str, out: str | None
     """All Avro bookings, 20 columns, as one CSV file with a header; returns the file read back."""
     out = out or scratch_path(spark, "bookings-csv")
     bookings = files.scan_avro(spark, bookings_avro).select(*BOOKINGS.fieldNames())
-    files.export_csv(bookings, out, files=1)
-    return files.read_csv(spark, out, BOOKINGS, header=True, multiline=True)
+    line_breaks = files.export_one_csv(bookings, out)
+    return files.read_csv(spark, out, BOOKINGS, header=True, multiline=line_breaks)
 
 
 def infer_csv_types(
