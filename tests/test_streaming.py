@@ -29,6 +29,17 @@ def test_index_restart_keeps_each_document_once(spark, data_dir, scratch):
     assert docs.subtract(bookings).count() == 0
 
 
+def test_indexed_documents_take_little_room(spark, scratch):
+    rows = spark.range(2000).select("id", *[F.lit(None).cast(f.dataType).alias(f.name) if f.name != "user_id" else F.col("id").cast("int").alias("user_id") for f in BOOKINGS.fields[1:]])
+    index = SearchIndex("b", path=os.path.join(scratch, "index"))
+    full = rows.na.fill(1).na.fill("2017-01-01")
+    index.write_batch(full, 0, "id")
+    written = sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in os.walk(scratch) for name in names)
+    # The names of the fields alone take over 250 bytes a document.
+    assert written < 2000 * 50
+    assert index.read(spark, BOOKINGS).exceptAll(full).isEmpty() and index.read(spark, BOOKINGS).count() == 2000
+
+
 def test_stay_report_after_restart_equals_batch_report(spark, data_dir, scratch):
     from tripgrid.operators.bookings import bookings_in_year
     from tripgrid.operators.reports import stay_profile

@@ -4,7 +4,7 @@ With ``nodes`` set, documents go through the public Elasticsearch Spark connecto
 (``org.elasticsearch.spark.sql``), using the document id column as ``es.mapping.id``
 so a replayed batch overwrites instead of duplicating.  Without it, ``path`` holds
 bulk files: each micro-batch overwrites its own ``batch=<id>`` folder of JSON
-documents, and reading the index keeps the latest document per id.  Both ways
+documents, compressed as they name every field again, and reading the index keeps the latest document per id.  Both ways
 make a streaming write idempotent per batch.
 """
 
@@ -43,7 +43,7 @@ class SearchIndex:
             writer.save()
             return
         target = f"{self.path.rstrip('/')}/{self.name}/batch={batch_id}"
-        docs.withColumn("_doc_id", F.col(id_col).cast("string")).write.mode("overwrite").json(target)
+        docs.withColumn("_doc_id", F.col(id_col).cast("string")).write.mode("overwrite").option("compression", "gzip").json(target)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """Current index content: one document per id, the latest batch winning."""
