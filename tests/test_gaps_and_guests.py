@@ -100,6 +100,13 @@ def test_clean_bookings_stay_clean(spark, data_dir):
     spark.sql(f"DROP TABLE {table}")
 
 
+def test_checked_bookings_are_not_shuffled_again_for_their_conflicts(spark, data_dir):
+    read = lambda name: spark.read.parquet(os.path.join(data_dir, "sf0.001", f"{name}.parquet"))
+    checked = booking_faults(read("bookings"), read("hotels"))
+    assert checked.where("array_contains(faults, 'conflict')").count() > 0
+    assert "Exchange hashpartitioning(id" not in checked._jdf.queryExecution().executedPlan().toString()
+
+
 def test_days_that_a_feed_lacks_keep_their_files(spark, data_dir, scratch):
     lake, out = os.path.join(data_dir, "sf0.001"), os.path.join(scratch, "table")
     first = exports.register_weather_table(spark, lake, out)

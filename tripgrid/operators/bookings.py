@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripgrid.functions.dates import nights_between, parse_day
 from tripgrid.functions.stays import stay_type
 from tripgrid.schemas import BOOKING_COLUMNS
+from tripgrid.sources.lake import stored
 
 
 def drop_missing(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -98,10 +99,12 @@ def booking_faults(bookings: DataFrame, hotels: DataFrame, longest: int = 30) ->
     ``undated``: a check-in or check-out that is no date; ``bad_stay``: under 1 or over
     ``longest`` nights; ``no_hotel``: a hotel that is not in ``hotels``; ``conflict``: another
     distinct row has the same id.  Ids are counted in a map-side combined aggregate, so an id
-    with very many versions is never in one task whole.
+    with very many versions is never in one task whole.  The distinct rows and the ids in
+    conflict are stored: whole rows are shuffled once only, as long as those ids are few.
     """
-    rows = distinct_bookings(bookings)
-    conflicts = rows.groupBy("id").agg(F.count("*").alias("versions")).where("versions > 1").select("id", F.lit(True).alias("in_conflict"))
+    rows = stored(distinct_bookings(bookings), "distinct-bookings")
+    versions = rows.groupBy("id").agg(F.count("*").alias("versions"))
+    conflicts = stored(versions.where("versions > 1").select("id"), "conflicting-ids").withColumn("in_conflict", F.lit(True))
     known = hotels.select(F.col("id").alias("hotel_id"), F.lit(True).alias("hotel_known")).dropDuplicates(["hotel_id"])
     nights = nights_between("srch_ci", "srch_co")
     faults = F.array_compact(F.array(
