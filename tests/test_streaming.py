@@ -11,7 +11,7 @@ from tripgrid.sources.files import CSV_ROUND_TRIP
 from tripgrid.sources.index import SearchIndex
 from tripgrid.streaming import bookings as streams
 from tripgrid.streaming import logs
-from tripgrid.streaming.runner import run_to_end
+from tripgrid.streaming.runner import files_at_once, run_to_end
 
 
 def test_index_restart_keeps_each_document_once(spark, data_dir, scratch):
@@ -40,6 +40,16 @@ def test_indexed_documents_take_little_room(spark, scratch):
     assert index.read(spark, BOOKINGS).exceptAll(full).isEmpty() and index.read(spark, BOOKINGS).count() == 2000
 
 
+def test_a_micro_batch_keeps_all_cores_busy(spark, scratch):
+    spark.createDataFrame([], BOOKINGS).write.parquet(os.path.join(scratch, "in"))
+    spark.range(0, 8, 1, 8).selectExpr("id", "'2017-01-01' AS srch_ci", "'2017-01-05' AS srch_co").write.mode("append").parquet(os.path.join(scratch, "in"))
+    stream = streams.booking_parquet_stream(spark, os.path.join(scratch, "in"), max_files=files_at_once(spark))
+    query = streams.export_valid_stays_stream(stream, os.path.join(scratch, "out"), os.path.join(scratch, "ck"))
+    run_to_end(query)
+    batches = [progress.numInputRows for progress in query.recentProgress if progress.numInputRows]
+    assert sum(batches) == 8 and max(batches) >= spark.sparkContext.defaultParallelism - 1
+
+
 def test_stay_report_after_restart_equals_batch_report(spark, data_dir, scratch):
     from tripgrid.operators.bookings import bookings_in_year
     from tripgrid.operators.reports import stay_profile
