@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import defaultdict
 
-
 from tripgrid.operators import bookings as bops
 from tripgrid.operators import reports, stay_weather, weather
 from tripgrid.operators.joins import join_hotels, join_weather_grid
@@ -157,6 +157,14 @@ def test_plans_have_no_cartesian_product_or_python(spark, data_dir):
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_readings_copied_for_busy_cells_are_not_broadcast(spark, data_dir):
+    from tripgrid.plans import weather as jobs
+
+    plan = jobs.enrich_bookings_with_weather(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "share" in line]
+    assert len(joins) == 1 and "SortMergeJoin" in joins[0]
+
+
 def test_join_hotels_on_either_key(spark):
     hotels = spark.createDataFrame([(7, "H7", "US", "X", "a", 1.0, 2.0), (10, "H10", "FR", "Y", "b", 3.0, 4.0)], HOTELS)
     rows = [booking(7, "2017-01-01", "2017-01-02", hotel=10), booking(8, "2017-01-01", "2017-01-02", hotel=7),
