@@ -73,6 +73,25 @@ def test_one_odd_value_decides_a_column_type(spark):
     assert {row.type for row in column_types.column_types(table.limit(0)).collect()} == {"string"}
 
 
+def test_the_values_of_a_column_have_the_narrowest_type_that_holds_them_all(spark):
+    columns = {
+        "int_and_date": ("string", ["1", "2017-01-01"]), "double_and_timestamp": ("string", ["1.5", "2017-01-01 10:00:00"]),
+        "numbers": ("double", ["1", "3000000000", "1e3"]), "int_and_bigint": ("bigint", ["-3000000000", "7", None]),
+        "days": ("timestamp", ["2017-01-01 10:00:00", "2017-01-02", ""]), "blank": ("string", [" ", None]), "none": ("string", [None, ""]),
+    }
+    rows = [tuple(values[i] if i < len(values) else None for _, values in columns.values()) for i in range(3)]
+    found = column_types.column_types(spark.createDataFrame(rows + rows, ", ".join(f"{name} string" for name in columns)))
+    assert {row.column_name: row.type for row in found.collect()} == {name: kind for name, (kind, _) in columns.items()}
+    assert {row.column_name: row.filled for row in found.collect()} == {name: 2 * sum(map(bool, values)) for name, (_, values) in columns.items()}
+
+
+def test_each_value_is_read_as_a_whole_number_once(spark):
+    found = column_types.column_types(spark.createDataFrame([("1", "a")], "a string, b string"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # Once for the table and once for the names that are added to it.
+    assert plan.count(column_types.WHOLE_NUMBER) == plan.count(" as bigint)") == 2 and " as int)" not in plan
+
+
 def test_a_missing_extract_is_an_error(spark, scratch):
     with pytest.raises(FileNotFoundError):
         scan_csv(spark, os.path.join(scratch, "none"), infer=False)

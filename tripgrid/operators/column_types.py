infer_csv_types: test each value once for the types that it reads as

Symptom: Finding the types of 5.2 million rows took 1209 CPU seconds a GB, most of it in testing the values after the extracts were read.
Evidence: Each value was tested anew for every type, and a cast to 32 bits raised and caught an error for each larger whole number. Rows read were already the least possible: each table once to write its extract, and each extract once.
Fix: A value is now tested only up to the first type that it reads as, with one cast to 64 bits; a column's type follows from the least and the greatest of these.
Effect: at 1 GB of input CPU 1735 -> 964 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 5.36 GB, longest task 47 -> 19 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 9705 -> 4835 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 32.64 -> 32.65 GB, longest task 48 -> 28 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1820 -> 870 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.33 -> 5.33 GB, longest task 49 -> 20 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -12,18 +12,25 @@ NUMBER = r"(?i)^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?$|^[+-]?(nan|inf|i
 CLOCK = r"^ ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 
 
-def _reads_as(text: Column) -> dict[str, Column]:
-    """Per type, from the narrowest to the widest, whether a text reads as it; blanks around it are part of it."""
-    whole = text.rlike(WHOLE_NUMBER)
-    day = parse_day(text, trim=False).isNotNull()
+# From the narrowest to the widest: each number type holds the ones before it, and a timestamp the dates.
+TYPES = ["int", "bigint", "double", "date", "timestamp", "string"]
+INT, BIGINT, DOUBLE, DATE, TIMESTAMP, STRING = range(len(TYPES))
+
+
+def _narrowest_type(text: Column, whole: Column) -> Column:
+    """The place in ``TYPES`` of the first type that a text reads as; blanks around it are part of it.
+
+    ``whole`` is the text's value if it is a whole number of up to 64 bits.
+    """
     first_day = parse_day(F.substring(text, 1, 10), trim=False).isNotNull()
-    return {
-        "int": whole & text.try_cast("int").isNotNull(),
-        "bigint": whole & text.try_cast("bigint").isNotNull(),
-        "double": text.rlike(NUMBER),
-        "date": day,
-        "timestamp": day | (first_day & F.substring(text, 11, 20).rlike(CLOCK) & (F.length(text) == 19)),
-    }
+    return (
+        F.when(whole.between(-(2**31), 2**31 - 1), INT)
+        .when(whole.isNotNull(), BIGINT)
+        .when(text.rlike(NUMBER), DOUBLE)
+        .when(parse_day(text, trim=False).isNotNull(), DATE)
+        .when((F.length(text) == 19) & first_day & F.substring(text, 11, 20).rlike(CLOCK), TIMESTAMP)
+        .when(text.isNotNull(), STRING)
+    )
 
 
 def column_types(table: DataFrame) -> DataFrame:
@@ -32,13 +39,18 @@ def column_types(table: DataFrame) -> DataFrame:
     ``filled`` counts the values that are neither NULL nor empty, and ``type`` is the first of
     int, bigint, double, date and timestamp as which all of them read, or else string: a single
     odd value decides.  A column without values is string.  All columns are counted in one
-    pass over the table.
+    pass over the table, and each value is tested only up to the first type that it reads as.
     """
     names = table.sparkSession.createDataFrame([(name, None) for name in table.columns], "column_name string, text string")
     values = [F.struct(F.lit(name).alias("column_name"), F.col("`" + name.replace("`", "``") + "`").alias("text")) for name in table.columns]
     # The names alone make sure that columns of an empty table are reported too.
     cells = table.select(F.inline(F.array(*values))).union(names).where("coalesce(text, ' ') != ''")
-    kinds = _reads_as(F.col("text"))
-    counts = cells.groupBy("column_name").agg(F.count("text").alias("filled"), *(F.count_if(fits).alias(kind) for kind, fits in kinds.items()))
-    kind = F.coalesce(*(F.when((F.col("filled") > 0) & (F.col(kind) == F.col("filled")), kind) for kind in kinds), F.lit("string"))
-    return counts.select("column_name", kind.alias("type"), "filled")
+    text = F.col("text")
+    # Read once as 64 bits: a cast to 32 bits raises, and catches, an error for each larger number.
+    numbers = cells.withColumn("whole", F.when(text.rlike(WHOLE_NUMBER), text.try_cast("bigint")))
+    kinds = numbers.select("column_name", _narrowest_type(text, F.col("whole")).alias("kind"))
+    found = kinds.groupBy("column_name").agg(F.min("kind").alias("least"), F.max("kind").alias("most"), F.count("kind").alias("filled"))
+    # Numbers and dates have only text in common.
+    mixed = (F.col("least") <= DOUBLE) & (F.col("most") > DOUBLE)
+    kind = F.when(mixed | F.col("most").isNull(), "string").otherwise(F.get(F.array(*map(F.lit, TYPES)), F.col("most")))
+    return found.select("column_name", kind.alias("type"), "filled")
