@@ -94,6 +94,18 @@ def test_month_of_merges_years(spark):
     assert [r.m for r in df.select(month_of(F.col("d")).alias("m")).collect()] == ["08", "12", None]
 
 
+def test_grid_cell_equals_decimal_rounding_and_seldom_needs_it(spark):
+    edges = [0.0, -0.0, -0.04, 0.15, 999999.95, 1e15 + 0.125, 1e300, 5e-324, float("nan"), float("inf"), float("-inf"), None]
+    values = [k / 1000 for k in range(-3000, 3001)] + [180 - k / 7 for k in range(2000)] + edges
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    for digits in (0, 1, 2):
+        # As text, since 0.0 equals -0.0 as a number.
+        cells = df.select(grid_cell("v", digits).cast("string").alias("cell"), F.round("v", digits).cast("string").alias("rounded"))
+        assert cells.where("NOT cell <=> rounded").collect() == []
+    plan = df.select(grid_cell("v").alias("cell"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "ELSE round(" in plan
+
+
 def test_grid_cell_rounds_half_away_from_zero_and_whole_degrees_half_even(spark):
     df = spark.createDataFrame([(0.25, 2.5), (-0.25, -2.5), (0.35, 3.5), (-0.04, -0.4)], "a double, b double")
     got = df.select(grid_cell("a").alias("g"), whole_degrees("b").alias("w")).collect()

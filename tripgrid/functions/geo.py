@@ -18,8 +18,18 @@ def _col(c) -> Column:
 
 
 def grid_cell(c, digits: int = 1) -> Column:
-    """Round a coordinate to ``digits`` decimals, halves away from zero."""
-    return F.round(_col(c), digits)
+    """Round a coordinate to ``digits`` decimals, halves away from zero.
+
+    ``round`` goes by a number's decimal text, which costs more than all else in a join by cell.
+    It is left to the values near a half, where the text decides; elsewhere the nearest
+    multiple is the same number.
+    """
+    value, scale = _col(c), float(10**digits)
+    scaled = value * scale
+    nearest = F.rint(scaled)
+    clear = (F.abs(scaled) < 1e9) & (F.abs(scaled - nearest) < 0.499)
+    # Adding 0.0 turns a negative zero into the plain one that ``round`` gives.
+    return F.when(clear, (nearest + 0.0) / scale).otherwise(F.round(value, digits))
 
 
 def whole_degrees(c) -> Column:
