@@ -126,6 +126,20 @@ def test_checked_bookings_are_not_shuffled_again_for_their_conflicts(spark, data
     assert "Exchange hashpartitioning(id" not in checked._jdf.queryExecution().executedPlan().toString()
 
 
+def test_checked_bookings_have_their_dates_parsed_once(spark):
+    stays = {
+        1: ("2017-01-01", "2017-01-31", []), 2: ("2017-01-01", "2017-02-01", ["bad_stay"]), 3: ("2017-01-01", "2017-01-01", ["bad_stay"]),
+        4: (" 2017-01-01\t", "2017-01-02", []), 5: ("2017-02-31", "2017-03-02", ["undated"]), 6: (None, "2017-03-02", ["undated"]), 7: ("", "n/a", ["undated"]),
+    }
+    rows = [booking(id_, ci, co) for id_, (ci, co, _) in stays.items()]
+    # An exact copy is no conflict, another version of the same id is one; hotels may be missing.
+    rows += [rows[0], booking(8, "2017-01-01", "2017-01-02"), booking(8, "2017-01-01", "2017-01-03"), booking(9, "2017-01-02", "2017-01-01")[:19] + (None,)]
+    checked = booking_faults(spark.createDataFrame(rows, BOOKINGS), spark.createDataFrame([(10,) + (None,) * 6], HOTELS))
+    want = [(id_, faults) for id_, (_, _, faults) in stays.items()] + [(8, ["conflict"])] * 2 + [(9, ["bad_stay", "no_hotel"])]
+    assert sorted((row.id, row.faults) for row in checked.collect()) == want
+    assert checked._jdf.queryExecution().optimizedPlan().toString().count("datediff(") == 1
+
+
 def test_days_that_a_feed_lacks_keep_their_files(spark, data_dir, scratch):
     lake, out = os.path.join(data_dir, "sf0.001"), os.path.join(scratch, "table")
     first = exports.register_weather_table(spark, lake, out)

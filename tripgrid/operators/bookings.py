@@ -106,11 +106,13 @@ def booking_faults(bookings: DataFrame, hotels: DataFrame, longest: int = 30) ->
     versions = rows.groupBy("id").agg(F.count("*").alias("versions"))
     conflicts = stored(versions.where("versions > 1").select("id"), "conflicting-ids").withColumn("in_conflict", F.lit(True))
     known = hotels.select(F.col("id").alias("hotel_id"), F.lit(True).alias("hotel_known")).dropDuplicates(["hotel_id"])
-    nights = nights_between("srch_ci", "srch_co")
+    nights = F.col("nights")
     faults = F.array_compact(F.array(
         F.when(nights.isNull(), "undated"),
         F.when(~nights.between(1, longest), "bad_stay"),
         F.when(F.col("hotel_known").isNull(), "no_hotel"),
         F.when(F.col("in_conflict"), "conflict"),
     ))
-    return rows.join(known, "hotel_id", "left").join(conflicts, "id", "left").select(*BOOKING_COLUMNS, faults.alias("faults"))
+    joined = rows.join(known, "hotel_id", "left").join(conflicts, "id", "left")
+    # As a column of its own, so that dates are parsed once and not for each test of the nights.
+    return with_nights(joined).select(*BOOKING_COLUMNS, faults.alias("faults"))
