@@ -8,7 +8,7 @@ from collections import defaultdict
 
 from tripgrid.operators import bookings as bops
 from tripgrid.operators import reports, stay_weather, weather
-from tripgrid.operators.joins import join_hotels, join_weather_grid
+from tripgrid.operators.joins import hotel_cells, join_hotels, join_weather_grid, near_cells, weather_cells
 from tripgrid.schemas import BOOKINGS, HOTELS, WEATHER
 
 
@@ -93,6 +93,19 @@ def test_hotel_day_weather_averages_points_in_a_cell(spark):
     assert len(pairs) == 8 and {(r.latitude, r.longitude) for r in pairs} == {(10.0, 20.1)}
 
 
+def test_readings_far_from_all_hotels_are_dropped_before_the_grid_join(spark):
+    # Also odd places: missing, not a number, off the globe, and copies.
+    places = [(10.0, 20.0), (10.04, 20.04), (10.05, 20.0), (-0.04, 0.04), (-0.96, -179.96), (90.0, 180.0), (float("nan"), 5.0), (400.0, -1e300), (None, 20.0), (10.0, None)]
+    hotels = spark.createDataFrame([(i, "H", None, None, None, *place) for i, place in enumerate(places)], HOTELS)
+    w = spark.createDataFrame([(lng, lat, None, None, str(i), 2017, 8, 1) for i, (lat, lng) in enumerate(places + places[:3] + [(-50.0, 20.0)])], WEATHER)
+    pairs = join_weather_grid(hotels, w)
+    want = [(0, i) for i in (0, 1, 10, 11)] + [(1, i) for i in (0, 1, 10, 11)] + [(2, 2), (2, 12), (3, 3), (4, 4), (5, 5), (6, 6), (7, 7)]
+    assert sorted((r.id, int(r.wthr_date)) for r in pairs.collect()) == want
+    near = near_cells(weather_cells(w), hotel_cells(hotels))
+    assert near.where("lat = -50").isEmpty()
+    assert "LeftSemi" in pairs._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_long_stay_weather_matches_brute_force(spark):
     hotels = spark.createDataFrame([(1, "A", "US", "X", "a", 1.0, 1.0), (2, "B", "US", "X", "b", 2.0, 2.0)], HOTELS)
     days = [(1, "A", dt.date(2017, 1, 1) + dt.timedelta(d), float(d % 7) if d % 5 else None) for d in range(0, 120)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgrid.functions.geo import grid_cell
@@ -47,6 +47,22 @@ def weather_cells(weather: DataFrame, digits: int = 1) -> DataFrame:
     return weather.withColumn("cell_lat", grid_cell("lat", digits)).withColumn("cell_lng", grid_cell("lng", digits))
 
 
+def _whole_degree(cell: str) -> Column:
+    """The whole degree below a cell's coordinate; what lies off the globe counts to its edge."""
+    return F.floor(F.greatest(F.least(F.col(cell), F.lit(180.0)), F.lit(-180.0))).cast("int")
+
+
+def near_cells(readings: DataFrame, cells: DataFrame) -> DataFrame:
+    """Readings in a one-degree square that holds any of ``cells``.
+
+    A cheap filter ahead of a join by cell: readings far from all cells need not be shuffled.
+    The globe has some 65,000 such squares, so they fit into every task however many cells there are.
+    """
+    squares = cells.select(_whole_degree("cell_lat").alias("square_lat"), _whole_degree("cell_lng").alias("square_lng")).distinct()
+    same_square = (_whole_degree("cell_lat") == F.col("square_lat")) & (_whole_degree("cell_lng") == F.col("square_lng"))
+    return readings.join(F.broadcast(squares), same_square, "left_semi")
+
+
 def join_weather_grid(hotels: DataFrame, weather: DataFrame, digits: int = 1) -> DataFrame:
     """Every (hotel, weather row) pair in the same grid cell, with no date condition.
 
@@ -54,7 +70,7 @@ def join_weather_grid(hotels: DataFrame, weather: DataFrame, digits: int = 1) ->
     cell edge do not match.  Hotel cells are the small side.
     """
     cells = hotel_cells(hotels, digits)
-    readings = weather_cells(weather, digits)
+    readings = near_cells(weather_cells(weather, digits), cells)
     joined = readings.join(cells, on=["cell_lat", "cell_lng"], how="inner")
     return joined.select(
         "id",
